@@ -40,6 +40,21 @@ def null_safe_join_condition(left: DataFrame, right: DataFrame, cols) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL; the right side's key columns are dropped.
+
+    The right side's keys are renamed first, so frames derived from the same
+    source (an aggregate joined back to its input) never clash.
+    """
+    keys = list(keys)
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in keys])
+    out = left.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
+        return out
+    return out.drop(*[f"_r_{c}" for c in keys])
+
+
 def number_rows(df: DataFrame, order: list[Column], by: list[str] | None = None,
                 name: str = "position") -> DataFrame:
     """Number rows from 1 within each ``by`` group in ``order``, as column ``name``.
@@ -63,13 +78,9 @@ def number_rows(df: DataFrame, order: list[Column], by: list[str] | None = None,
     counts = ranged.groupBy("_slice", *by).agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
     before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    cond = (ranged["_slice"] == offsets["_slice"])
-    if by:
-        cond = cond & null_safe_join_condition(ranged, offsets, by)
-    joined = ranged.join(offsets, cond, "inner")
-    pos = (offsets["_offset"] + ranged["_seq"] - offsets["_first"] + 1)
-    out_cols = [ranged[c] for c in df.columns]
-    return joined.select(*out_cols, pos.alias(name))
+    joined = join_null_safe(ranged, offsets, ["_slice", *by], "inner")
+    pos = F.col("_offset") + F.col("_seq") - F.col("_first") + 1
+    return joined.select(*df.columns, pos.alias(name))
 
 
 def first_in_order(df: DataFrame, by: list[str], value: str, order: list[str], name: str | None = None) -> DataFrame:
