@@ -51,7 +51,7 @@ def parse_date(c, fmt: str = US_DATE, what: str = "date") -> Column:
     """Month-first text to a date; NULL stays NULL, other bad text stops the job."""
     col = as_column(c)
     return (F.when(col.isNull(), F.lit(None).cast("date"))
-            .when(F.try_to_date(col, F.lit(fmt)).isNotNull(), F.try_to_date(col, F.lit(fmt)))
+            .when(F.try_to_date(col, fmt).isNotNull(), F.try_to_date(col, fmt))
             .otherwise(fail(f"unparseable {what}", col).cast("date")))
 
 
