@@ -3,8 +3,6 @@ first row of a group, all without putting a whole group into one task."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,24 +33,19 @@ def drop_trailer(df: DataFrame, n: int, file_col: str = "source_file", pos_col:
     return df.join(trailer_rows(df, n, file_col, pos_col), [file_col, pos_col], "left_anti")
 
 
-def null_safe_join_condition(left: DataFrame, right: DataFrame, cols) -> Column:
-    """``left.c <=> right.c`` for every column, so NULL keys match each other."""
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
     """Join on ``keys`` where NULL matches NULL; the right side's key columns are dropped.
 
-    The right side's keys are renamed first, so frames derived from the same
-    source (an aggregate joined back to its input) never clash.
+    Both sides get one struct key holding all key columns: struct equality
+    treats NULL fields as equal, so the join is exact and null-safe with a
+    single join key. (A long chain of ``<=>`` conditions makes the optimiser's
+    constraint inference grow very large on wide keys.)
     """
     keys = list(keys)
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in keys])
-    out = left.join(renamed, cond, how)
-    if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
-        return out
-    return out.drop(*[f"_r_{c}" for c in keys])
+    key = F.struct(*[F.col(c) for c in keys]).alias("_nk")
+    lk = left.select("*", key)
+    rk = right.select(key, *[F.col(c) for c in right.columns if c not in keys])
+    return lk.join(rk, "_nk", how).drop("_nk")
 
 
 def number_rows(df: DataFrame, order: list[Column], by: list[str] | None = None,

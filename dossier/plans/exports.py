@@ -19,12 +19,18 @@ VALUE_COLUMNS = ("measure_names", "measure_values")
 def pivot_conflicts(export: DataFrame, label: str, position=RECON_POSITION) -> DataFrame:
     """Rows whose pivot key and measure name occur more than once (NULLs equal).
 
-    Counting is a plain aggregate; only the offending keys are joined back to
-    find their rows, so copies of one hot key never meet in one task.
+    Copies are first counted by a 64-bit hash of the key, so the shuffle over
+    the whole export moves 8 bytes per row instead of every key column. Only
+    rows whose hash repeats are counted again on their real key (hash
+    collisions can only add suspects, which the exact count removes), and
+    that exact step runs on the suspects alone.
     """
     keys = [c for c in export.columns if c not in position and c != "measure_values"]
-    counted = export.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
-    hits = join_null_safe(export, counted, keys, "inner")
+    hashed = export.withColumn("_h", F.xxhash64(*keys))
+    suspects = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
+    candidates = hashed.join(suspects, "_h", "left_semi")
+    counted = candidates.groupBy("_h", *keys).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    hits = join_null_safe(candidates, counted, ["_h", *keys], "inner")
     return hits.select(F.lit(label).alias("export"), "source_file", "row_no", "measure_names", "copies")
 
 

@@ -18,14 +18,17 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def local_session(app_name: str = "dossier", cores: int | str = "*", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None, extra: dict | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """A local session with the job defaults, for tests and single-machine runs."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
     conf = dict(DEFAULT_CONF)
+    conf["spark.driver.memory"] = driver_memory
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
