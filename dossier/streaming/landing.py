@@ -2,9 +2,11 @@
 runs and restarts.
 
 Landed rows stream in (a file's rows arrive together). Each micro-batch is
-converted with the batch jobs, minus files already recorded as converted,
-and its lines and status rows are written under ``batch_id=<n>``; a replayed
-batch overwrites only its own folder, so retries never duplicate output.
+converted with the batch jobs, minus files already recorded as converted.
+Its lines and status rows are appended with the batch id and an attempt
+stamp; a replayed batch appends a new attempt and readers keep only the
+latest attempt of each batch, so retries never duplicate output and nothing
+is ever deleted.
 """
 
 from __future__ import annotations
@@ -20,21 +22,40 @@ from dossier.sources.landing import list_landing
 from dossier.streaming.common import run_batches, table_stream
 from dossier.tables import read_table
 
-STATUS_SCHEMA = "file_name string, status string, error string, csv_file string, lines bigint, batch_id long"
-ARCHIVE_SCHEMA = "file_name string, source string, target string, batch_id long"
+STATUS_SCHEMA = ("file_name string, status string, error string, csv_file string, lines bigint, "
+                 "batch_id long, attempt long")
+LINES_SCHEMA = "csv_file string, line_no bigint, cells array<string>, batch_id long, attempt long"
+ARCHIVE_SCHEMA = "file_name string, source string, target string, batch_id long, attempt long"
+
+
+def latest_attempts(df: DataFrame) -> DataFrame:
+    """Rows of the latest attempt of each batch (each attempt's write is atomic)."""
+    last = df.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return df.join(F.broadcast(last), ["batch_id", "attempt"], "left_semi")
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return latest_attempts(spark.read.schema(schema).parquet(path))
 
 
 def _converted_before(spark: SparkSession, status_dir: str, batch_id: int) -> DataFrame:
-    done = spark.read.schema(STATUS_SCHEMA).parquet(status_dir)
+    done = _read(spark, status_dir, STATUS_SCHEMA)
     return done.filter((F.col("batch_id") < batch_id) & (F.col("status") == "converted")).select("file_name")
 
 
 def _init_table(spark: SparkSession, path: str, schema: str) -> None:
-    spark.createDataFrame([], schema).write.mode("append").partitionBy("batch_id").parquet(path)
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+
+
+def _write(df: DataFrame, path: str, batch_id: int, attempt: int) -> None:
+    df.select("*", F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).cast("long").alias("attempt")) \
+        .write.mode("append").parquet(path)
+
 
+def _attempt() -> int:
+    import time
 
-def _write(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    return time.time_ns()
 
 
 def incremental_landing(spark: SparkSession, rows: DataFrame, formats: DataFrame, work: str,
@@ -42,18 +63,19 @@ def incremental_landing(spark: SparkSession, rows: DataFrame, formats: DataFrame
     """Convert workbooks of ``folder`` as their rows arrive; returns the CSV lines so far."""
     lines_dir, status_dir = f"{work}/lines", f"{work}/status"
     _init_table(spark, status_dir, STATUS_SCHEMA)
-    _init_table(spark, lines_dir, "csv_file string, line_no bigint, cells array<string>, batch_id long")
+    _init_table(spark, lines_dir, LINES_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        attempt = _attempt()
         fresh = batch.join(_converted_before(spark, status_dir, batch_id), "file_name", "left_anti")
         lookup = header_rows(list_landing(fresh, folder, ".xlsx"), formats)
-        lines = csv_lines(fresh, lookup, folder)
-        _write(lines, lines_dir, batch_id)
-        _write(file_status(fresh, lookup, spark.read.parquet(f"{lines_dir}/batch_id={batch_id}"), folder),
-               status_dir, batch_id)
+        _write(csv_lines(fresh, lookup, folder), lines_dir, batch_id, attempt)
+        mine = spark.read.schema(LINES_SCHEMA).parquet(lines_dir).filter(
+            (F.col("batch_id") == batch_id) & (F.col("attempt") == attempt)).drop("batch_id", "attempt")
+        _write(file_status(fresh, lookup, mine, folder), status_dir, batch_id, attempt)
 
     run_batches(rows, handle, checkpoint)
-    return spark.read.parquet(lines_dir).select("csv_file", "line_no", "cells")
+    return _read(spark, lines_dir, LINES_SCHEMA).select("csv_file", "line_no", "cells")
 
 
 def incremental_cash_flow(spark: SparkSession, rows: DataFrame, work: str, checkpoint: str,
@@ -61,27 +83,29 @@ def incremental_cash_flow(spark: SparkSession, rows: DataFrame, work: str, check
     """Convert treasury workbooks as they arrive and plan their archive moves; returns the lines so far."""
     lines_dir, status_dir, archive_dir = f"{work}/lines", f"{work}/status", f"{work}/archive"
     _init_table(spark, status_dir, STATUS_SCHEMA)
-    _init_table(spark, lines_dir, "csv_file string, line_no bigint, cells array<string>, batch_id long")
+    _init_table(spark, lines_dir, LINES_SCHEMA)
     _init_table(spark, archive_dir, ARCHIVE_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        attempt = _attempt()
         fresh = batch.join(_converted_before(spark, status_dir, batch_id), "file_name", "left_anti")
         listed = list_landing(fresh, folder, ".xlsx").select("file_name")
-        _write(cash_flow_lines(fresh, folder), lines_dir, batch_id)
-        written = spark.read.parquet(f"{lines_dir}/batch_id={batch_id}").select("csv_file").distinct()
+        _write(cash_flow_lines(fresh, folder), lines_dir, batch_id, attempt)
+        written = spark.read.schema(LINES_SCHEMA).parquet(lines_dir).filter(
+            (F.col("batch_id") == batch_id) & (F.col("attempt") == attempt)).select("csv_file").distinct()
         named = listed.withColumn("csv_file", replace_extension(F.col("file_name"), ".csv"))
         outcome = named.join(written.withColumn("_ok", F.lit(True)), "csv_file", "left")
         ok = F.col("_ok").isNotNull()
         status = outcome.select("file_name", F.when(ok, "converted").otherwise("failed").alias("status"),
                                 F.when(~ok, "not convertible").alias("error"),
                                 F.when(ok, F.col("csv_file")).alias("csv_file"), F.lit(None).cast("bigint").alias("lines"))
-        _write(status, status_dir, batch_id)
+        _write(status, status_dir, batch_id, attempt)
         moves = outcome.filter(ok).select("file_name", F.concat(F.lit(folder + "/"), "file_name").alias("source"),
                                           F.concat(F.lit(archive + "/"), "file_name").alias("target"))
-        _write(moves, archive_dir, batch_id)
+        _write(moves, archive_dir, batch_id, attempt)
 
     run_batches(rows, handle, checkpoint)
-    return spark.read.parquet(lines_dir).select("csv_file", "line_no", "cells")
+    return _read(spark, lines_dir, LINES_SCHEMA).select("csv_file", "line_no", "cells")
 
 
 def landing_ingest_incremental_job(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
