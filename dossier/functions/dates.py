@@ -96,3 +96,15 @@ def route_by_weekday(as_of, default, alternate, weekday: int = 2) -> Column:
 def days_between(start, end) -> Column:
     """Every date from ``start`` to ``end`` inclusive, as an array."""
     return F.sequence(as_date(start), as_date(end), F.expr("INTERVAL 1 DAY"))
+
+
+def coerce_date_columns(df, exclude=()):
+    """Parse every text column whose lower-cased name contains 'date' (ISO date-times); bad text becomes NULL.
+
+    The rule is by name only, so it also catches a column like 'Updated By'
+    ("up-date-d"); pass such columns in ``exclude`` to keep their text.
+    """
+    types = dict(df.dtypes)
+    changes = {c: lenient_timestamp(F.col(f"`{c}`")) for c in df.columns
+               if "date" in c.lower() and c not in exclude and types[c] == "string"}
+    return df.withColumns(changes) if changes else df

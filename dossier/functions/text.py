@@ -116,3 +116,21 @@ def snake_case(heading: str) -> str:
     import re
 
     return re.sub(r"[^0-9a-z]+", "_", heading.lower()).strip("_")
+
+
+def view_link(base: str, view, params: dict | None = None, text=None, encoding: str = "percent") -> Column:
+    """A filtered dashboard-view URL ``<base>/<view>?k=v&...``, optionally as an HTML anchor.
+
+    ``encoding='percent'`` fully percent-encodes values; ``'light'`` only drops
+    commas and turns spaces into ``%20``.
+    """
+    enc = percent_encode if encoding == "percent" else light_encode
+    parts = [F.lit(base.rstrip("/") + "/"), enc(as_column(view))]
+    for i, (key, value) in enumerate((params or {}).items()):
+        parts += [F.lit(("?" if i == 0 else "&") + key + "="), enc(as_column(value) if not isinstance(value, str)
+                                                                   else F.lit(value))]
+    url = F.concat(*parts)
+    if text is None:
+        return url
+    label = as_column(text) if not isinstance(text, str) else F.lit(text)
+    return F.concat(F.lit('<a href="'), html_escape(url), F.lit('">'), html_escape(label), F.lit("</a>"))

@@ -102,3 +102,19 @@ def test_time_of_day(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 2, 3, 4, 5),), (dt.datetime(2024, 1, 2, 3, 4, 5, 250000),)],
                                "t timestamp_ntz")
     assert [r[0] for r in df.select(time_of_day("t")).collect()] == ["03:04:05", "03:04:05.250000"]
+
+
+def test_view_link_and_date_columns(spark):
+    from dossier.functions.dates import coerce_date_columns
+    from dossier.functions.text import view_link
+
+    df = spark.createDataFrame([("R&D a*b~c/é", "x, y z")], "v string, p string")
+    url = df.select(view_link("https://dash.example.com/views", F.col("v"), {"Region": F.col("p")})).collect()[0][0]
+    assert url == "https://dash.example.com/views/R%26D%20a%2Ab~c%2F%C3%A9?Region=x%2C%20y%20z"
+    light = df.select(view_link("https://d.example.com", F.col("p"), encoding="light", text="Open")).collect()[0][0]
+    assert light == '<a href="https://d.example.com/x%20y%20z">Open</a>'
+    dates = spark.createDataFrame([("2024-01-02T03:04:05", "0000-00-00T00:00:00", "x", "y")],
+                                  "`Submit Date` string, `Exported Date` string, `Updated By` string, Name string")
+    got = coerce_date_columns(dates).collect()[0]
+    assert got[0] == dt.datetime(2024, 1, 2, 3, 4, 5) and got[1] is None and got[2] is None and got[3] == "y"
+    assert coerce_date_columns(dates, exclude=("Updated By",)).collect()[0][2] == "x"
