@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dossier.functions.text import file_key, html_escape, replace_extension, scrub_controls
+from dossier.functions.text import file_key, replace_extension, scrub_controls
 from dossier.operators.html import html_list
 from dossier.sources.landing import files_in, list_landing, processed_names
 from dossier.tables import read_table
