@@ -209,3 +209,32 @@ def report_workbook_render_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_outbox_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """All messages of one day's runs."""
     return daily_outbox(spark, base_dir, as_of)
+
+
+def delivery_archive_plan(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
+    """Archive moves for the files the day's deliveries release, stamped with the run date.
+
+    Released timecard pairs and the images of complete subscription views move
+    from the outbox to its archive folder with ``_<yyyy-MM-dd>`` before the
+    extension, so a later run never overwrites them.
+    """
+    from dossier.sinks.archive import stamped_name
+    from dossier.sources.landing import OUTBOX
+
+    landed = read_table(spark, base_dir, "landed_rows")
+    stamp = to_pydate(as_of).isoformat()
+    cards = (timecards.delivery(read_table(spark, base_dir, "timecards"), landed)
+             .filter("released").select(F.lit("timecard_burst").alias("report"),
+                                         F.explode("attachments").alias("file_name")))
+    requests = subscriptions.image_requests(spark)
+    complete = subscriptions.subscriptions(requests, landed, as_of).filter("complete").select("view")
+    images = requests.join(complete, "view", "left_semi").select(F.lit("dashboard_subscriptions").alias("report"),
+                                                                  "file_name")
+    files = cards.unionByName(images)
+    return files.select("report", "file_name", F.concat(F.lit(OUTBOX + "/"), "file_name").alias("source"),
+                        F.concat(F.lit(OUTBOX + "/archive/"), stamped_name(F.col("file_name"), stamp)).alias("target"))
+
+
+def delivery_archive_plan_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Archive moves of the files released on ``as_of``."""
+    return delivery_archive_plan(spark, base_dir, as_of)

@@ -80,3 +80,21 @@ UNION ALL
 SELECT 'ledger', source_file, row_no, measure_names, measure_values FROM ledger_export
 WHERE measure_values IS NOT NULL AND NOT regexp_full_match(replace(measure_values, ',', ''), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
 """
+
+
+def ledger_column_widths_job(spark: SparkSession, base_dir: str, pad: int = 2) -> DataFrame:
+    """Fitted column widths per ledger export file (trailer rows included, as the file holds them)."""
+    return column_widths(read_table(spark, base_dir, "ledger_export"), pad, skip=LEDGER_POSITION)
+
+
+def _widths_sql(table: str, skip: str) -> str:
+    return f"""
+WITH u AS (UNPIVOT (SELECT source_file, coalesce(COLUMNS(* EXCLUDE (source_file, {skip})), '') FROM {table})
+           ON COLUMNS(* EXCLUDE (source_file)) INTO NAME column_name VALUE v)
+SELECT source_file, column_name, CAST(greatest(max(length(v)), max(length(column_name))) + 2 AS INTEGER) AS width
+FROM u GROUP BY source_file, column_name
+"""
+
+
+EXPORT_COLUMN_WIDTHS_SQL = _widths_sql("recon_export", "row_no")
+LEDGER_COLUMN_WIDTHS_SQL = _widths_sql("ledger_export", 'row_no, "index"')

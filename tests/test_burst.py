@@ -123,3 +123,15 @@ def test_bad_date_fails_report(spark):
     assert [r["value"] for r in P.date_problems(extract).collect()] == ["2/30/2021"]
     with pytest.raises(Exception):
         P.report_sheets(extract, "2024-01-01").collect()
+
+
+def test_delivery_archive_plan(spark, sf001):
+    from dossier.plans import deliveries as DL
+
+    plan = DL.delivery_archive_plan_job(spark, sf001, as_of="2025-12-31").collect()
+    released = {r["recipient"] for r in T.timecard_burst_delivery_job(spark, sf001).collect() if r["released"]}
+    cards = [r for r in plan if r["report"] == "timecard_burst"]
+    assert len(cards) == 2 * len(released)
+    assert all(r["target"].startswith("reports/outbox/archive/") and "_2025-12-31." in r["target"] for r in plan)
+    images = {r["file_name"] for r in plan if r["report"] == "dashboard_subscriptions"}
+    assert images == {"BookingsOverview_Summary.png", "BookingsOverview_ByRegion.png", "BookingsOverview_Trend.png"}

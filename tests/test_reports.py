@@ -103,3 +103,9 @@ def test_conflicts_and_widths(spark):
     widths = {(r[0], r[1]): r[2] for r in X.column_widths(df, 2).collect()}
     assert widths[("f2", "dim")] == 7 and widths[("f1", "dim")] == 5
     assert widths[("f2", "measure_values")] == len("measure_values") + 2
+
+
+def test_column_widths(spark, sf001, odd_dir, compare):
+    for d in (sf001, odd_dir):
+        compare(X.export_column_widths_job(spark, d), d, X.EXPORT_COLUMN_WIDTHS_SQL)
+        compare(X.ledger_column_widths_job(spark, d), d, X.LEDGER_COLUMN_WIDTHS_SQL)
