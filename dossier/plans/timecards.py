@@ -97,18 +97,29 @@ def recipient_coverage(timecards: DataFrame, extra=EXTRA_RECIPIENTS) -> DataFram
 
 
 def burst(timecards: DataFrame, extra=EXTRA_RECIPIENTS, dashboards=PACK_DASHBOARDS) -> DataFrame:
-    """One row per recipient: file names, sheet name and page count, or a failure record."""
-    cov = recipient_coverage(timecards, extra)
-    labels = period_labels(timecards).select("recipient", "sheet_name")
-    pages = page_manifest(timecards, dashboards).groupBy("recipient").agg(F.count(F.lit(1)).alias("pages"))
+    """One row per recipient: file names, sheet name and page count, or a failure record.
+
+    One aggregate over the data rows gives each recipient's row count, first
+    label and number of sub-managers (the pack has one page per dashboard
+    plus one per sub-manager), so the export is read once for all three.
+    """
+    spark = timecards.sparkSession
+    rows = data_rows(timecards).filter(F.col("recipient").isNotNull())
+    stats = rows.groupBy("recipient").agg(
+        F.count(F.lit(1)).alias("data_rows"),
+        F.min(F.struct("source_file", "row_no", F.col("week_ending_label").alias("_v")))["_v"].alias("_label"),
+        F.count_distinct("itlt_l3").alias("_subs"))
+    listed = spark.createDataFrame([(r,) for r in extra], "recipient string").join(stats, "recipient", "left_anti")
+    everyone = stats.unionByName(listed, allowMissingColumns=True)
+    ok = F.coalesce(F.col("data_rows"), F.lit(0)) > 0
     stem = letters_only(F.col("recipient"))
-    ok = F.col("status") == "ok"
-    joined = cov.join(labels, "recipient", "left").join(pages, "recipient", "left")
-    return joined.select(
-        "recipient", stem.alias("stem"), F.col("data_rows").alias("rows"), "status", "sheet_name",
+    return everyone.select(
+        "recipient", stem.alias("stem"), F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.when(ok, "ok").otherwise("no data").alias("status"),
+        F.replace(F.col("_label"), F.lit("Week Ending - "), F.lit("Week Ending-")).alias("sheet_name"),
         F.when(ok, F.concat(stem, F.lit(WORKBOOK_SUFFIX))).alias("workbook_file"),
         F.when(ok, F.concat(stem, F.lit(PACK_SUFFIX))).alias("pack_file"),
-        F.coalesce(F.col("pages"), F.lit(0)).cast("int").alias("pages"))
+        F.when(ok, F.col("_subs") + len(dashboards)).otherwise(F.lit(0)).cast("int").alias("pages"))
 
 
 def expected_files(recipients: DataFrame) -> DataFrame:
