@@ -64,6 +64,29 @@ def test_journal_counts_exact_when_small(spark, sf001, compare):
     compare(L.ledger_journal_count_approx_job(spark, sf001), sf001, L.LEDGER_JOURNAL_COUNT_SQL)
 
 
+def test_journal_counts_within_five_percent_on_large_groups(spark):
+    from pyspark.sql import functions as F
+
+    # 40 accounts with 300 to 12,000 distinct journal numbers each (plus repeats
+    # and NULLs), spread over 16 files whose last three rows are trailers.
+    n = 400_000
+    rows = spark.range(n).select(
+        F.concat(F.lit("f"), (F.col("id") % 16).cast("string")).alias("source_file"),
+        F.col("id").alias("row_no"),
+        F.lit("2024").alias("fiscal_year"),
+        (F.col("id") % 40).cast("string").alias("account"),
+        F.when(F.col("id") % 97 == 0, None)
+         .otherwise(((F.col("id") / 40).cast("long") % (300 + (F.col("id") % 40) * 300)).cast("string"))
+         .alias("je_number"))
+    got = {r["account"]: r["journals"] for r in L.journal_counts(rows).collect()}
+    stripped = drop_trailer(rows, 3)
+    truth = {r["account"]: r["n"] for r in stripped.groupBy("account")
+             .agg(F.count_distinct("je_number").alias("n")).collect()}
+    assert set(got) == set(truth)
+    within = sum(abs(got[k] - truth[k]) <= 0.05 * truth[k] for k in truth)
+    assert within >= 0.95 * len(truth)
+
+
 def test_amount_validation(spark, sf001, odd_dir, compare):
     compare(X.export_amount_validation_job(spark, sf001), sf001, X.EXPORT_AMOUNT_VALIDATION_SQL)
     compare(X.export_amount_validation_job(spark, odd_dir), odd_dir, X.EXPORT_AMOUNT_VALIDATION_SQL)
