@@ -10,11 +10,12 @@ per-file window is bounded by that limit however large the folder grows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier.functions.text import file_key, replace_extension, scrub_controls
 from dossier.operators.html import html_list
+from dossier.operators.position import number_rows
 from dossier.sources.landing import files_in, list_landing, processed_names
 from dossier.tables import read_table
 
@@ -47,11 +48,13 @@ def csv_lines(landed: DataFrame, lookup: DataFrame, folder: str = INBOUND) -> Da
     """CSV lines of every convertible workbook: rows from the header down, control characters scrubbed."""
     good = lookup.filter(F.col("status") != "bad entry").select("file_name", "header_row")
     rows = files_in(landed, folder).filter(F.col("row_no").isNotNull()).select("file_name", "row_no", "cells")
-    kept = rows.join(F.broadcast(good), "file_name", "inner").filter(F.col("row_no") >= F.col("header_row"))
-    line = F.row_number().over(Window.partitionBy("file_name").orderBy("row_no"))
-    return kept.select(replace_extension(F.col("file_name"), ".csv").alias("csv_file"),
-                       line.cast("bigint").alias("line_no"),
-                       F.transform("cells", lambda c: scrub_controls(c)).alias("cells"))
+    kept = (rows.join(F.broadcast(good), "file_name", "inner")
+            .filter(F.col("row_no") >= F.col("header_row")).select("file_name", "row_no", "cells"))
+    # Distributed numbering: a file's rows may spread over many tasks.
+    numbered = number_rows(kept, [F.col("row_no"), F.col("cells")], by=["file_name"], name="line_no")
+    return numbered.select(replace_extension(F.col("file_name"), ".csv").alias("csv_file"),
+                           F.col("line_no").cast("bigint").alias("line_no"),
+                           F.transform("cells", lambda c: scrub_controls(c)).alias("cells"))
 
 
 def file_status(landed: DataFrame, lookup: DataFrame, lines: DataFrame, folder: str = INBOUND) -> DataFrame:
