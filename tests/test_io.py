@@ -119,6 +119,23 @@ def test_ledger_file(spark):
     assert got == [(1, "a.csv"), (2, "b c.csv"), (3, ""), (4, "a.csv")]
 
 
+def test_ledger_positions_across_file_splits(spark):
+    folder = _fresh()
+    sizes = {"a.txt": 5000, "b.txt": 3, "c.txt": 1200}
+    for name, n in sizes.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.writelines(f'"{name}-{i}"\n' for i in range(1, n + 1))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > len(sizes)
+        rows = scan_ledger(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == sum(sizes.values())
+    assert all(r["name"].rsplit("-", 1)[1] == str(r["line_no"]) for r in rows)
+
+
 def test_publish_replaces_window(spark):
     out = os.path.join(_fresh(), "pub")
     rows = spark.createDataFrame([("x", 1)], "k string, v int")
