@@ -1,10 +1,12 @@
 """Expense result pages parsed as they arrive, once each, surviving restarts.
 
-A page can arrive before its query's schema page. Pages are keyed by query:
-the per-query state keeps the visible headings once the schema page is seen
-(a few hundred bytes per query) and holds pages that arrived too early until
-it is. Pairing is all the Python does; XML parsing and typing run JVM-side
-after the stateful step.
+A page can arrive before its query's schema page. Pages are keyed by query
+and a salt taken from the page id, so a query with very many pages spreads
+over ``salts`` state groups (and tasks). A schema page's headings (not its
+XML) are copied to every salt of its query. Each group's state keeps the
+visible headings once they are seen (a few hundred bytes) and holds pages
+that arrived too early until they are. Pairing is all the Python does; XML
+parsing and typing run JVM-side after the stateful step.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ def _pair(key, chunks, state):
             first = schema_pages.sort_values("page_no").iloc[0]
             if head_page is None or int(first["page_no"]) < head_page:
                 head_page, headings = int(first["page_no"]), list(first["headings"])
-        pages = pdf[["page_id", "page_no", "rowset"]]
+        pages = pdf.loc[~pdf["_copy"].astype(bool), ["page_id", "page_no", "rowset"]]
         if headings is None:
             pending = pd.concat([pending, pages], ignore_index=True)
             continue
@@ -59,12 +61,21 @@ def _pair(key, chunks, state):
         yield done[["page_id", "query_id", "page_no", "rowset", "headings"]]
 
 
-def paired_pages(pages: DataFrame) -> DataFrame:
-    """Pages with their query's visible headings, each page emitted once."""
-    prepared = pages.select(*META, "rowset", F.when(F.col("schema_xml").isNotNull(),
-                                                    visible_headings(F.col("schema_xml"), HIDDEN_HEADINGS))
-                            .alias("headings"))
-    return prepared.groupBy("query_id").applyInPandasWithState(
+def paired_pages(pages: DataFrame, salts: int = 16) -> DataFrame:
+    """Pages with their query's visible headings, each page emitted once.
+
+    A page goes to state group ``(query_id, hash(page_id) mod salts)``; a
+    schema page also sends a headings-only copy (no XML) to each other salt
+    of its query.
+    """
+    own = F.pmod(F.xxhash64("page_id"), F.lit(salts)).cast("int")
+    headings = F.when(F.col("schema_xml").isNotNull(), visible_headings(F.col("schema_xml"), HIDDEN_HEADINGS))
+    targets = F.when(F.col("schema_xml").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(own))
+    spread = (pages.select(*META, "rowset", headings.alias("headings"), own.alias("_own"),
+                           F.explode(targets).alias("_salt"))
+              .select(*META, F.when(F.col("_salt") == F.col("_own"), F.col("rowset")).alias("rowset"), "headings",
+                      "_salt", (F.col("_salt") != F.col("_own")).alias("_copy")))
+    return spread.groupBy("query_id", "_salt").applyInPandasWithState(
         _pair, PAIRED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
