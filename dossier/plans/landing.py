@@ -48,7 +48,9 @@ def csv_lines(landed: DataFrame, lookup: DataFrame, folder: str = INBOUND) -> Da
     """CSV lines of every convertible workbook: rows from the header down, control characters scrubbed."""
     good = lookup.filter(F.col("status") != "bad entry").select("file_name", "header_row")
     rows = files_in(landed, folder).filter(F.col("row_no").isNotNull()).select("file_name", "row_no", "cells")
-    kept = (rows.join(F.broadcast(good), "file_name", "inner")
+    # One lookup row per file: it grows with the folder, so adaptive execution
+    # picks the join from its measured size (no broadcast hint).
+    kept = (rows.join(good, "file_name", "inner")
             .filter(F.col("row_no") >= F.col("header_row")).select("file_name", "row_no", "cells"))
     # Distributed numbering: a file's rows may spread over many tasks.
     numbered = number_rows(kept, [F.col("row_no"), F.col("cells")], by=["file_name"], name="line_no")
