@@ -74,3 +74,15 @@ def test_results_do_not_depend_on_partitions(spark, sf001, partitions):
         assert sorted(r["position"] for r in sheet.collect()) == list(range(1, sheet.count() + 1))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_csv_lines_have_no_window_over_a_files_rows(spark, sf001):
+    # The only per-file window allowed is the offsets window of the numbering,
+    # which runs over one count row per slice and file.
+    for job in (LD.landed_csv_export_job, TR.cash_flow_ingest_job):
+        text = plan_text(job(spark, sf001))
+        for line in text.splitlines():
+            if "windowspecdefinition(" in line:
+                spec = line.split("windowspecdefinition(", 1)[1]
+                if spec.startswith("file_name"):
+                    assert spec.split(",", 2)[1].strip().startswith("_slice"), line
