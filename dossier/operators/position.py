@@ -61,6 +61,9 @@ def number_rows(df: DataFrame, order: list[Column], by: list[str] | None = None,
 
     ``order`` should be total (end with unique columns) for a repeatable result.
     """
+    clash = sorted(set(df.columns) & {"_slice", "_seq", "_first", "_n", "_offset", "_nk"})
+    if clash:
+        raise ValueError(f"number_rows uses these column names itself; rename them first: {clash}")
     by = list(by or [])
     keys = [F.col(c).asc_nulls_last() for c in by] + list(order)
     checkpoint_root(df.sparkSession)

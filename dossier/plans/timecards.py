@@ -4,7 +4,7 @@ data, and delivery only when both of a manager's files exist."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier.functions.text import letters_only
@@ -63,14 +63,15 @@ def period_labels(timecards: DataFrame) -> DataFrame:
 def page_manifest(timecards: DataFrame, dashboards=PACK_DASHBOARDS) -> DataFrame:
     """Pack pages: the first dashboard, one page per sub-manager by first appearance, then the rest.
 
-    Sub-managers are reduced to one row each before ordering, so the window
-    runs over distinct (manager, sub-manager) pairs, never over timecard rows.
+    Sub-managers are reduced to one row each before ordering, and the
+    distinct (manager, sub-manager) pairs are ranked by distributed numbering,
+    so a manager with very many sub-managers is still ranked by many tasks.
     """
     rows = data_rows(timecards).filter(F.col("recipient").isNotNull())
     recipients = rows.select("recipient").distinct()
     subs = (rows.filter(F.col("itlt_l3").isNotNull())
-            .groupBy("recipient", "itlt_l3").agg(F.min(F.struct("source_file", "row_no")).alias("_first")))
-    ranked = subs.withColumn("_k", F.row_number().over(Window.partitionBy("recipient").orderBy("_first")))
+            .groupBy("recipient", "itlt_l3").agg(F.min(F.struct("source_file", "row_no")).alias("_seen_at")))
+    ranked = number_rows(subs, [F.col("_seen_at"), F.col("itlt_l3")], by=["recipient"], name="_k")
     n_subs = subs.groupBy("recipient").agg(F.count(F.lit(1)).alias("_n"))
     sub_pages = ranked.select("recipient", (F.col("_k") + 1).alias("page_no"),
                               F.lit("sub_manager").alias("section"), F.col("itlt_l3").alias("item"))
