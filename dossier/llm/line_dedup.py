@@ -28,7 +28,8 @@ def lines_of(docs: DataFrame) -> DataFrame:
     lines = docs.filter("doc_id is not null").select(
         "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.select(F.struct("doc_id", "line_no").alias("at"), F.trim("line").alias("line"))
-    return (lines.withColumn("words", F.length("line") - F.length(F.translate("line", " ", "")) + 1)
+    return (lines.withColumn("words",
+                             F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
             .filter(F.col("words") >= MIN_WORDS).withColumn("hash", F.xxhash64("line")))
 
 
@@ -37,10 +38,14 @@ def halves() -> Column:
 
     Of two lines one word apart, one half of the shorter also begins or ends the longer.
     """
-    sizes = [F.floor(F.col("words") / 2).cast("int"), F.floor((F.col("words") - 1) / 2).cast("int")]
-    keys = [F.xxhash64(F.lit(side), size, F.call_function("substring_index", F.col("line"), F.lit(" "), size * side))
-            for size in sizes for side in (1, -1)]
-    return F.when(F.col("words") >= WORDS_PER_EDIT, F.array_distinct(F.array(*keys)))
+    def both(size: Column) -> list[Column]:
+        return [F.xxhash64(F.lit(side), size, F.call_function("substring_index", F.col("line"), F.lit(" "), size * side))
+                for side in (1, -1)]
+
+    half = F.floor(F.col("words") / 2).cast("int")
+    # With an odd number of words, the line that is one word shorter has halves of the same size.
+    return (F.when(F.col("words") < WORDS_PER_EDIT, None).when(F.col("words") % 2 == 1, F.array(*both(half)))
+            .otherwise(F.array(*both(half), *both(half - 1))))
 
 
 def without(words: Column, gap: Column) -> Column:
