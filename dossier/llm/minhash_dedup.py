@@ -82,24 +82,24 @@ def band_keys(hashes: np.ndarray) -> np.ndarray:
 
 
 def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingle count, set fingerprint and set of each document."""
+    """Shingle count, set fingerprint and bucket keys of each document."""
     for batch in batches:
-        sets = list(shingle_sets(batch["text"]))
-        prints = [0 if not len(s) else int(mix(s ^ np.uint64(_ODD[2])).sum()) for s in sets]
+        rows = [(len(s), int(mix(s ^ np.uint64(_ODD[2])).sum()), band_keys(s).view(np.int64)) if len(s) else (0, 0, None)
+                for s in shingle_sets(batch["text"])]
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
-             pa.array(np.array(prints, np.uint64).view(np.int64)), pa.array([s.tobytes() for s in sets], pa.binary())],
-            ["doc_id", "n_shingles", "fingerprint", "hashes"])
+            [batch["doc_id"], pa.array([n for n, _, _ in rows], pa.int64()),
+             pa.array(np.array([f for _, f, _ in rows], np.uint64).view(np.int64)),
+             pa.array([keys for _, _, keys in rows], pa.list_(pa.int64()))],
+            ["doc_id", "n_shingles", "fingerprint", "bands"])
 
 
-def bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(band key, class)`` rows of each class's set."""
+def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace texts by their shingle sets."""
     for batch in batches:
-        keys = [band_keys(np.frombuffer(s, np.uint64)) for s in batch["hashes"].to_pylist()]
-        if keys:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)),
-                 pa.array(np.repeat(batch["class"].to_numpy(), [len(k) for k in keys]))], ["band", "class"])
+        yield pa.RecordBatch.from_arrays(
+            [batch["component"], batch["blocks"], batch["class"],
+             pa.array([s.tobytes() for s in shingle_sets(batch["text"])], pa.binary())],
+            ["component", "blocks", "class", "hashes"])
 
 
 def links_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[list[int], list[int]]:
@@ -170,35 +170,34 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     each; a null id stays by itself.
     """
     spark = docs.sparkSession
-    path = scratch_path(spark, "shingle-sets")
-    docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        describe, "doc_id bigint, n_shingles bigint, fingerprint bigint, hashes binary").write.parquet(path)
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    path = scratch_path(spark, "shingle-bands")
+    texts.mapInArrow(describe, "doc_id bigint, n_shingles bigint, fingerprint bigint, bands array<bigint>"
+                     ).write.parquet(path)
     sets = spark.read.parquet(path)
     known = sets.filter("n_shingles > 0 and doc_id is not null")
     classes = known.groupBy("fingerprint", "n_shingles").agg(F.min("doc_id").alias("class"))
-    members = (known.select("doc_id", "fingerprint", "n_shingles").join(classes, ["fingerprint", "n_shingles"])
-               .select("doc_id", "class"))
-    first = members.filter("doc_id = class").select("class").distinct().checkpoint()
-    distinct_sets = known.select(F.col("doc_id").alias("class"), "n_shingles", "hashes")
-    buckets = distinct_sets.join(first, "class", "left_semi").mapInArrow(bucket, "band bigint, class bigint")
-    buckets = buckets.checkpoint()
+    members = known.join(classes, ["fingerprint", "n_shingles"])
+    buckets = members.filter("doc_id = class").select("class", F.explode("bands").alias("band")).checkpoint()
     hubs = buckets.groupBy("band").agg(F.min("class").alias("hub"), F.max("class").alias("last")).filter("hub < last")
     candidates = buckets.join(hubs, "band").select(F.col("class").alias("a"), F.col("hub").alias("b"))
-    groups = connected_components(candidates)
-
-    together = distinct_sets.join(groups.withColumnRenamed("node", "class"), "class").dropDuplicates(["class"])
-    sizes = groups.withColumnRenamed("node", "class").join(distinct_sets.select("class", "n_shingles"), "class")
-    blocks = sizes.groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / F.lit(BLOCK_HASHES)).cast("int").alias("blocks"))
+    groups = connected_components(candidates).withColumnRenamed("node", "class")
+
+    # Only texts with a candidate partner are shingled again, to compare their full sets.
+    blocks = (groups.join(known.select(F.col("doc_id").alias("class"), "n_shingles"), "class").groupBy("component")
+              .agg(F.ceil(F.sum("n_shingles") / F.lit(BLOCK_HASHES)).cast("int").alias("blocks")))
+    together = (texts.withColumnRenamed("doc_id", "class").join(groups.join(blocks, "component"), "class")
+                .dropDuplicates(["class"]).select("component", "blocks", "class", "text")
+                .mapInArrow(spell_out, "component bigint, blocks int, class bigint, hashes binary"))
     block = F.pmod(F.xxhash64("class"), "blocks").cast("int")
-    jobs = (together.join(blocks, "component").withColumn("block", block)
+    jobs = (together.withColumn("block", block)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select(F.struct("component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
                     .alias("pair"), "class", "hashes")
             .withColumn("job", F.xxhash64("pair")).drop("pair"))
     confirmed = (jobs.repartition("job").sortWithinPartitions("job", "class")
                  .mapInArrow(confirm(percent), "a bigint, b bigint"))
-    links = confirmed.union(members.filter("doc_id <> class"))
+    links = confirmed.union(members.filter("doc_id <> class").select("doc_id", "class"))
     components = connected_components(links)
     result = sets.select("doc_id", "n_shingles").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
