@@ -22,7 +22,7 @@ from dossier.llm.words import NON_ALPHANUMERIC, find_words, hash_words, text_chu
 
 MAX_EXAMPLES = 10_000
 NEIGHBOURS = 15
-BLOCK = 64
+BLOCK = 256
 # A word belongs to the index if chance gives it so one-sided a spread over the labels at most once in e^12 words.
 MIN_EVIDENCE = 12.0
 RESULT = "struct<score: double, neighbours: array<bigint>>"
@@ -85,10 +85,11 @@ class ExampleIndex:
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= 0 or bounds[block] < least - 1e-9:
                 break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights, strict=True):
-                part = slice(self.pointer[term, block], self.pointer[term, block + 1])
-                scores[self.example[part] - block * BLOCK] += weight * self.weight[part]
+            begins = self.pointer[terms, block]
+            lengths = self.pointer[terms, block + 1] - begins
+            postings = np.repeat(begins - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+            scores = np.bincount(self.example[postings] - block * BLOCK,
+                                 np.repeat(weights, lengths) * self.weight[postings], BLOCK)
             if skip // BLOCK == block:
                 scores[skip % BLOCK] = 0
             hits = np.flatnonzero(scores > 0)
@@ -167,9 +168,14 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples:
     table = (labelled_examples(docs, labels, label, max_examples)
              .mapInArrow(count, "doc_id bigint, label int, words array<bigint>, counts array<bigint>")
              .toArrow().sort_by("doc_id"))
+    # Copies of one text are one example, or a text copied often would make all its words tell.
+    seen: dict[tuple, int] = {}
+    for row, text in enumerate(zip(table["words"], table["counts"], strict=True)):
+        seen.setdefault(tuple(part.values.to_numpy().tobytes() for part in text), row)
+    table = table.take(list(seen.values()))
     marks = table["label"].to_numpy().astype(float)
-    words = [np.array(w, np.int64).view(np.uint64) for w in table["words"].to_pylist()]
-    counts = [np.array(c, np.int64) for c in table["counts"].to_pylist()]
+    words = [w.values.to_numpy().view(np.uint64) for w in table["words"]]
+    counts = [c.values.to_numpy() for c in table["counts"]]
     terms = telling_words(words, marks) if words else np.zeros(0, np.uint64)
 
     def frequencies(batches):
