@@ -126,8 +126,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, and with ``removed_lines``, how many each lost.
 
     Earlier means a smaller ``doc_id``, then a smaller line number. Lines match
-    if they are equal apart from spaces around them or, from ten words on,
-    differ in one word that was replaced, added or left out. A line also goes if
+    if they are equal apart from spaces around them or, where both have ten
+    words or more, differ in one word that was replaced, added or left out. A line also goes if
     the one it repeats goes itself. Lines of one or two words always stay, and
     so do null and empty texts and documents without an id. Rows that repeat a
     ``doc_id`` lose the same lines. A column named ``removed_lines`` is replaced.

@@ -172,7 +172,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples:
     seen: dict[tuple, int] = {}
     for row, text in enumerate(zip(table["words"], table["counts"], strict=True)):
         seen.setdefault(tuple(part.values.to_numpy().tobytes() for part in text), row)
-    table = table.take(list(seen.values()))
+    table = table.take(pa.array(list(seen.values()), pa.int64()))
     marks = table["label"].to_numpy().astype(float)
     words = [w.values.to_numpy().view(np.uint64) for w in table["words"]]
     counts = [c.values.to_numpy() for c in table["counts"]]
