@@ -11,12 +11,13 @@ from dossier.functions.common import as_column, fail
 MONEY = "decimal(38,6)"
 REPORT_MONEY = "decimal(38,2)"
 
+# The patterns end in \z, since $ would let a final line break pass.
 # A plain decimal number: optional sign, digits with at most one point.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A whole number with an optional sign.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A decimal number that may carry an exponent (``1e3``).
-SCIENTIFIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+SCIENTIFIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def strip_thousands(c) -> Column:
@@ -72,6 +73,9 @@ def lenient_int(c, missing: int = -1) -> Column:
     """NULL gives ``missing``; otherwise the lenient number truncated toward zero, or NULL."""
     col = as_column(c)
     text = _lenient_text(col)
-    whole = text.cast("double").try_cast("bigint")
+    # The digits before the point convert exactly; only an exponent needs a double.
+    digits = F.regexp_extract(text, "^[+-]?[0-9]*", 0)
+    whole = (F.when(~text.rlike(DECIMAL_TEXT), text.cast("double").try_cast("bigint"))
+             .when(digits.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(digits.try_cast("bigint")))
     return (F.when(col.isNull(), F.lit(missing).cast("bigint"))
             .when(text.rlike(SCIENTIFIC_TEXT), whole))

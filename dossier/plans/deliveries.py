@@ -193,7 +193,9 @@ def daily_outbox(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
         F.when(sent, F.lit("Today's dashboard images are attached."))
         .otherwise(F.concat(F.lit("File not found: "), F.array_join("missing", ", "))),
         F.when(sent, F.col("_images")).otherwise(F.array().cast("array<string>"))))
-    return reduce(DataFrame.unionByName, msgs)
+    # The same message on another day is another message.
+    return reduce(DataFrame.unionByName, msgs).withColumn(
+        "message_id", F.sha2(F.concat_ws("|", F.lit(str(as_of)), "message_id"), 256))
 
 
 # ------------------------------------------------------ jobs over the tables

@@ -37,7 +37,7 @@ def header_rows(files: DataFrame, formats: DataFrame) -> DataFrame:
     keyed = files.select("file_name", file_key(F.col("file_name")).alias("file_key"))
     joined = keyed.join(F.broadcast(entries), F.lower(keyed["file_key"]) == entries["_key"], "left")
     raw = F.col("_e.header_row")
-    valid = raw.rlike("^[0-9]+$") & (raw.try_cast("int") >= 1)
+    valid = raw.rlike(r"^[0-9]+\z") & (raw.try_cast("int") >= 1)
     header = F.when(F.col("_e").isNull(), F.lit(1)).when(valid, raw.try_cast("int"))
     status = (F.when(F.col("_e").isNull(), "default").when(valid, "matched").otherwise("bad entry"))
     return joined.select("file_name", "file_key", F.col("_e.line_no").alias("matched_line"),

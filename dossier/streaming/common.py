@@ -9,11 +9,11 @@ from dossier.tables import table_schema
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table in ``base_dir`` (new files become new batches)."""
-    reader = spark.readStream.schema(table_schema(spark, base_dir, name)).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream one table of ``base_dir``, stored as Parquet files or as a folder of them (new files become new batches)."""
+    reader = spark.readStream.schema(table_schema(spark, base_dir, name))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(base_dir)
+    return reader.parquet(f"{base_dir}/{name}*.parquet")
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files: int | None = None) -> DataFrame:

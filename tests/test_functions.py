@@ -118,3 +118,13 @@ def test_view_link_and_date_columns(spark):
     got = coerce_date_columns(dates).collect()[0]
     assert got[0] == dt.datetime(2024, 1, 2, 3, 4, 5) and got[1] is None and got[2] is None and got[3] == "y"
     assert coerce_date_columns(dates, exclude=("Updated By",)).collect()[0][2] == "x"
+
+
+def test_numbers_are_exact_and_end_with_the_text(spark):
+    from dossier.functions.numbers import is_amount_text
+
+    texts = ["9007199254740993", "-0.9999999", ".5", "12.5\n", "1e3"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string").orderBy("i")
+    got = df.select(lenient_int("s").alias("whole"), is_amount_text("s").alias("amount")).collect()
+    assert [r["whole"] for r in got] == [9007199254740993, 0, 0, None, 1000]
+    assert [r["amount"] for r in got] == [True, True, True, False, False]

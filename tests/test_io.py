@@ -171,3 +171,21 @@ def test_layout_helpers(spark):
     assert (filled["a"], filled["t"], filled["n"]) == ("-", "-", 1)
     assert rename_columns(df, names=["x", "y", "z"]).columns == ["x", "y", "z"]
     assert rename_columns(df, {"a": "b", "nope": "c"}).columns == ["b", "t", "n"]
+
+
+def test_publishing_a_run_again_shows_its_rows_once(spark, tmp_path):
+    rows = spark.createDataFrame([("x", 1), ("y", 2)], "k string, v int")
+    for _ in range(2):
+        publish_window(rows, str(tmp_path), dt.date(2024, 1, 1), "2024-01-16")
+    # A run that broke off before it was recorded.
+    (rows.selectExpr("date'2024-01-01' from_date", "'unrecorded' attempt", "*").write.mode("append")
+     .partitionBy("from_date").parquet(f"{tmp_path}/rows"))
+    assert sorted(r["k"] for r in read_published(spark, str(tmp_path)).collect()) == ["x", "y"]
+
+
+def test_listing_keeps_signs_in_file_names(spark, tmp_path):
+    from dossier.sources.files import list_folder
+
+    for name in ("a+b.xlsx", "50% done.xlsx"):
+        (tmp_path / name).write_bytes(b"x")
+    assert sorted(r["file_name"] for r in list_folder(spark, str(tmp_path)).collect()) == ["50% done.xlsx", "a+b.xlsx"]

@@ -78,3 +78,13 @@ def test_landing_streams_restart(spark, sf001):
         _stage(late, src, 2)
         got = go()
         assert rows_of(got) == rows_of(want)
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path):
+    from dossier.streaming.common import run_to_table, table_stream
+    from dossier.tables import read_table
+
+    members = read_table(spark, sf0001, "group_members")
+    members.repartition(3).write.parquet(str(tmp_path / "group_members.parquet"))
+    run_to_table(table_stream(spark, str(tmp_path), "group_members"), str(tmp_path / "out"), str(tmp_path / "state"))
+    assert spark.read.parquet(str(tmp_path / "out")).count() == members.count() > 0
