@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dossier.llm.examples import held_out, labelled_examples
 from dossier.llm.words import NON_ALPHANUMERIC, find_words, hash_words, text_chunks
+from dossier.session import scratch_path
 
 MAX_EXAMPLES = 10_000
 NEIGHBOURS = 15
@@ -37,20 +38,18 @@ def word_counts(column: pa.Array):
             yield np.unique(hashes[first[row]:first[row + 1]], return_counts=True)
 
 
-def telling_words(words: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+def telling_words(examples: DataFrame) -> np.ndarray:
     """Sorted hashes of the words whose presence depends on the label, by the Chernoff bound of its count."""
-    n, positives = len(labels), int(labels.sum())
-    if not 0 < positives < n:
+    n, positives = examples.agg(F.count("*"), F.sum("label")).first()
+    if not 0 < (positives or 0) < n:
         return np.zeros(0, np.uint64)
-    every, where = np.unique(np.concatenate(words), return_inverse=True)
-    label_of = np.repeat(labels, [len(w) for w in words])
-    present = np.bincount(where, minlength=len(every)).astype(float)
-    both = np.bincount(where, weights=label_of, minlength=len(every))
-    share, base = both / present, positives / n
-    with np.errstate(divide="ignore", invalid="ignore"):
-        evidence = present * (np.where(share > 0, share * np.log(share / base), 0)
-                              + np.where(share < 1, (1 - share) * np.log((1 - share) / (1 - base)), 0))
-    return every[evidence >= MIN_EVIDENCE]
+    base, share = positives / n, F.col("both") / F.col("present")
+    evidence = F.col("present") * (F.when(share > 0, share * F.ln(share / base)).otherwise(0)
+                                   + F.when(share < 1, (1 - share) * F.ln((1 - share) / (1 - base))).otherwise(0))
+    told = (examples.select("label", F.explode("words").alias("word"))
+            .groupBy("word").agg(F.count("*").alias("present"), F.sum("label").alias("both"))
+            .filter(evidence >= MIN_EVIDENCE).select("word").toArrow())
+    return np.sort(told["word"].to_numpy().view(np.uint64)) if len(told) else np.zeros(0, np.uint64)
 
 
 @dataclass
@@ -158,25 +157,38 @@ def build_index(ids: np.ndarray, labels: np.ndarray, words: list[np.ndarray], co
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
     """Learn from at most ``max_examples`` labelled documents; word frequencies come from all documents."""
+    def lists(batch, found):
+        return pa.RecordBatch.from_arrays(
+            [batch["doc_id"], batch["label"], pa.array([w.view(np.int64) for w, _ in found], pa.list_(pa.int64())),
+             pa.array([c for _, c in found], pa.list_(pa.int64()))], ["doc_id", "label", "words", "counts"])
+
     def count(batches):
         for batch in batches:
-            found = list(word_counts(batch["text"]))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["label"], pa.array([w.view(np.int64) for w, _ in found], pa.list_(pa.int64())),
-                 pa.array([c for _, c in found], pa.list_(pa.int64()))], ["doc_id", "label", "words", "counts"])
-
-    table = (labelled_examples(docs, labels, label, max_examples)
-             .mapInArrow(count, "doc_id bigint, label int, words array<bigint>, counts array<bigint>")
-             .toArrow().sort_by("doc_id"))
+            yield lists(batch, list(word_counts(batch["text"])))
+
+    spark, schema = docs.sparkSession, "doc_id bigint, label int, words array<bigint>, counts array<bigint>"
+    path = scratch_path(spark, "example-words")
     # Copies of one text are one example, or a text copied often would make all its words tell.
-    seen: dict[tuple, int] = {}
-    for row, text in enumerate(zip(table["words"], table["counts"], strict=True)):
-        seen.setdefault(tuple(part.values.to_numpy().tobytes() for part in text), row)
-    table = table.take(pa.array(list(seen.values()), pa.int64()))
+    (labelled_examples(docs, labels, label, max_examples).mapInArrow(count, schema)
+     .groupBy("words", "counts").agg(F.min(F.struct("doc_id", "label")).alias("first"))
+     .select("first.*", "words", "counts").write.parquet(path))
+    examples = spark.read.parquet(path)
+    terms = telling_words(examples)
+
+    def told(batches):
+        for batch in batches:
+            found = []
+            for words, counts in zip(batch["words"], batch["counts"], strict=True):
+                hashes = words.values.to_numpy().view(np.uint64)
+                known = np.isin(hashes, terms)
+                found.append((hashes[known], counts.values.to_numpy()[known]))
+            yield lists(batch, found)
+
+    # Only the telling words of the examples leave the executors.
+    table = examples.select("doc_id", "label", "words", "counts").mapInArrow(told, schema).toArrow().sort_by("doc_id")
     marks = table["label"].to_numpy().astype(float)
     words = [w.values.to_numpy().view(np.uint64) for w in table["words"]]
     counts = [c.values.to_numpy() for c in table["counts"]]
-    terms = telling_words(words, marks) if words else np.zeros(0, np.uint64)
 
     def frequencies(batches):
         texts, seen = 0, np.zeros(len(terms), np.int64)
