@@ -4,6 +4,7 @@ notices and failure notices). Nothing is sent; a mail gateway reads the rows."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from dossier.functions.common import to_pydate
 from dossier.functions.text import letters_only
 from dossier.operators.position import number_rows
-from dossier.plans import access, calendar, counterparty, expense, ledger, notices, reconciliation
+from dossier.plans import access, calendar, counterparty, expense, landing, ledger, notices, reconciliation
 from dossier.plans import subscriptions, timecards
 from dossier.sinks.outbox import build_outbox
 from dossier.sinks.workbooks import SheetLayout, kinds_of, render, sheet_rows, workbook_markers
@@ -98,20 +99,27 @@ def ledger_workbook(export: DataFrame, cal: DataFrame, as_of) -> DataFrame:
     return render(rows, {1: layout}).withColumn("report", F.lit("ledger_detail_report"))
 
 
-def report_workbooks(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
-    """Every report's workbooks for one run, rendered in parallel (metadata and content)."""
+def workbook_renderers(spark: SparkSession, base_dir: str, as_of=None) -> dict[str, Callable[[], DataFrame]]:
+    """Per report, a function that renders its workbooks, so that one report can fail without the others."""
     def t(name):
         return read_table(spark, base_dir, name)
 
     cal = t("fiscal_calendar")
-    parts = [
-        timecard_workbooks(t("timecards")),
-        counterparty_workbook(spark, t("counterparty_contracts"), as_of or counterparty.DEFAULT_AS_OF),
-        expense_workbook(spark, expense.expense_lines(t("expense_pages")), as_of or expense.DEFAULT_AS_OF),
-        reconciliation_workbook(t("recon_export"), cal, as_of or reconciliation.DEFAULT_AS_OF),
-        ledger_workbook(t("ledger_export"), cal, as_of or ledger.DEFAULT_AS_OF),
-    ]
-    out = reduce(DataFrame.unionByName, parts)
+    return {
+        "timecard_burst": lambda: timecard_workbooks(t("timecards")),
+        "counterparty_report": lambda: counterparty_workbook(
+            spark, t("counterparty_contracts"), as_of or counterparty.DEFAULT_AS_OF),
+        "expense_report": lambda: expense_workbook(
+            spark, expense.expense_lines(t("expense_pages")), as_of or expense.DEFAULT_AS_OF),
+        "reconciliation_report": lambda: reconciliation_workbook(
+            t("recon_export"), cal, as_of or reconciliation.DEFAULT_AS_OF),
+        "ledger_detail_report": lambda: ledger_workbook(t("ledger_export"), cal, as_of or ledger.DEFAULT_AS_OF),
+    }
+
+
+def report_workbooks(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Every report's workbooks for one run, rendered in parallel (metadata and content)."""
+    out = reduce(DataFrame.unionByName, [render() for render in workbook_renderers(spark, base_dir, as_of).values()])
     return out.select("report", "key", "part", "file_name", "sheets", "data_rows", "size_bytes", "sha256", "content")
 
 
@@ -159,7 +167,10 @@ def daily_outbox(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
                              F.when(F.col("deliverable"), "digest").otherwise("undeliverable"), SENDER,
                              F.col("recipients"), F.col("subject"), F.col("body_html")))
 
+    # A report without rows makes no workbook, so there is nothing to attach.
     month = calendar.month_close_gate(cal, as_of)
+    periods = t("recon_export").select(F.col("period_name").alias("month_id"))
+    month = month.join(periods, "month_id", "left_semi")
     recon_name = F.concat(F.lit("Reconciliation_Detail_Report_"), F.col("month_id"), F.lit(".xlsx"))
     msgs.append(build_outbox(month, "reconciliation_report", "report", SENDER, RECON_USERS,
                              F.concat(F.lit("Reconciliation Detail Report - "), F.col("month_id")),
@@ -167,6 +178,8 @@ def daily_outbox(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
                              F.array(recon_name)))
 
     year = calendar.fiscal_friday_gate(cal, as_of)
+    years = ledger.strip_trailers(t("ledger_export")).select(F.col("fiscal_year").cast("int").alias("fiscal_year"))
+    year = year.join(years, "fiscal_year", "left_semi")
     ledger_name = F.concat(F.lit("Ledger_Detail_Report_FY"), F.col("fiscal_year").cast("string"), F.lit(".xlsx"))
     msgs.append(build_outbox(year, "ledger_detail_report", "report", SENDER, LEDGER_USERS,
                              F.concat(F.lit("Ledger Detail Report - FY"), F.col("fiscal_year").cast("string")),
@@ -193,9 +206,27 @@ def daily_outbox(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
         F.when(sent, F.lit("Today's dashboard images are attached."))
         .otherwise(F.concat(F.lit("File not found: "), F.array_join("missing", ", "))),
         F.when(sent, F.col("_images")).otherwise(F.array().cast("array<string>"))))
-    # The same message on another day is another message.
-    return reduce(DataFrame.unionByName, msgs).withColumn(
-        "message_id", F.sha2(F.concat_ws("|", F.lit(str(as_of)), "message_id"), 256))
+
+    lookup = landing.header_rows(landing.list_landing(landed, landing.INBOUND, ".xlsx"), t("file_formats"))
+    summary = landing.run_summary(landing.file_status(landed, lookup),
+                                  landing.processed_files(t("processed_log"), landed))
+    msgs.append(build_outbox(summary, "landing_ingest", "summary", SENDER, OPERATORS, "File conversion summary",
+                             F.concat(F.lit("Files found: "), F.col("files_found").cast("string"),
+                                      F.lit("\nFiles converted: "), F.col("csv_generated").cast("string"),
+                                      F.lit("\n"), F.col("message"))))
+    return _dated(reduce(DataFrame.unionByName, msgs), as_of)
+
+
+def _dated(messages: DataFrame, as_of) -> DataFrame:
+    """The same message on another day is another message."""
+    return messages.withColumn("message_id", F.sha2(F.concat_ws("|", F.lit(str(as_of)), "message_id"), 256))
+
+
+def failure_notices(spark: SparkSession, failures: dict[str, str], as_of) -> DataFrame:
+    """One message to the operators per failed step of a day's run, given as step and reason."""
+    failed = spark.createDataFrame(list(failures.items()), "step string, reason string")
+    subject = F.concat(F.lit("Action Required: Report Generation Failed - "), "step")
+    return _dated(build_outbox(failed, F.col("step"), "failure", SENDER, OPERATORS, subject, F.col("reason")), as_of)
 
 
 # ------------------------------------------------------ jobs over the tables

@@ -59,22 +59,21 @@ def csv_lines(landed: DataFrame, lookup: DataFrame, folder: str = INBOUND) -> Da
                            F.transform("cells", lambda c: scrub_controls(c)).alias("cells"))
 
 
-def file_status(landed: DataFrame, lookup: DataFrame, lines: DataFrame, folder: str = INBOUND) -> DataFrame:
-    """Per workbook: converted, or failed with the reason, and its CSV line count."""
-    has_rows = (files_in(landed, folder).groupBy("file_name")
-                .agg((F.count("row_no") > 0).alias("_has_rows")))
-    counts = lines.groupBy("csv_file").agg(F.count(F.lit(1)).alias("_lines"))
-    base = lookup.join(has_rows, "file_name", "left")
+def file_status(landed: DataFrame, lookup: DataFrame, folder: str = INBOUND) -> DataFrame:
+    """Per workbook: converted, or failed with the reason, and its CSV line count.
+
+    Lines are counted from the row positions, so no line is numbered or built.
+    """
+    rows = files_in(landed, folder).select("file_name", "row_no")
+    counts = (rows.join(lookup.select("file_name", "header_row"), "file_name").groupBy("file_name")
+              .agg(F.count("row_no").alias("_rows"), F.count_if(F.col("row_no") >= F.col("header_row")).alias("_lines")))
     error = (F.when(F.col("status") == "bad entry", "bad format entry")
-             .when(~F.coalesce(F.col("_has_rows"), F.lit(False)), "unreadable workbook"))
-    staged = base.select("file_name", error.alias("error"),
-                         replace_extension(F.col("file_name"), ".csv").alias("_csv"))
-    joined = staged.join(counts, staged["_csv"] == counts["csv_file"], "left")
+             .when(F.coalesce("_rows", F.lit(0)) == 0, "unreadable workbook"))
+    joined = lookup.join(counts, "file_name", "left").withColumn("error", error)
     ok = F.col("error").isNull()
     return joined.select("file_name", F.when(ok, "converted").otherwise("failed").alias("status"), "error",
-                         F.when(ok, F.col("_csv")).alias("csv_file"),
-                         F.when(ok, F.coalesce(F.col("_lines"), F.lit(0))).otherwise(F.lit(0))
-                         .cast("bigint").alias("lines"))
+                         F.when(ok, replace_extension(F.col("file_name"), ".csv")).alias("csv_file"),
+                         F.when(ok, F.col("_lines")).otherwise(F.lit(0)).cast("bigint").alias("lines"))
 
 
 def processed_files(log: DataFrame, landed: DataFrame, folder: str = INBOUND) -> DataFrame:
@@ -162,7 +161,7 @@ def landed_csv_export_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_file_status_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-workbook outcome of a conversion run."""
     landed, lookup = _lookup(spark, base_dir)
-    return file_status(landed, lookup, csv_lines(landed, lookup))
+    return file_status(landed, lookup)
 
 
 def processed_names_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -183,7 +182,7 @@ def archive_plan_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_run_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The one-row summary and mail text of a landing run."""
     landed, lookup = _lookup(spark, base_dir)
-    status = file_status(landed, lookup, csv_lines(landed, lookup))
+    status = file_status(landed, lookup)
     return run_summary(status, processed_files(read_table(spark, base_dir, "processed_log"), landed))
 
 

@@ -70,9 +70,7 @@ def incremental_landing(spark: SparkSession, rows: DataFrame, formats: DataFrame
         fresh = batch.join(_converted_before(spark, status_dir, batch_id), "file_name", "left_anti")
         lookup = header_rows(list_landing(fresh, folder, ".xlsx"), formats)
         _write(csv_lines(fresh, lookup, folder), lines_dir, batch_id, attempt)
-        mine = spark.read.schema(LINES_SCHEMA).parquet(lines_dir).filter(
-            (F.col("batch_id") == batch_id) & (F.col("attempt") == attempt)).drop("batch_id", "attempt")
-        _write(file_status(fresh, lookup, mine, folder), status_dir, batch_id, attempt)
+        _write(file_status(fresh, lookup, folder), status_dir, batch_id, attempt)
 
     run_batches(rows, handle, checkpoint)
     return _read(spark, lines_dir, LINES_SCHEMA).select("csv_file", "line_no", "cells")

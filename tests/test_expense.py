@@ -11,6 +11,7 @@ import pytest
 
 from dossier.functions.dates import reporting_window
 from dossier.plans import expense as E
+from dossier.sources import rowset
 from tests.conftest import rows_of
 
 NS = "{urn:schemas-microsoft-com:xml-analysis:rowset}"
@@ -185,3 +186,13 @@ def test_rowset_edge_cases(spark):
         "replace(rowset, '2.675', 'n/a') as rowset"))
     with pytest.raises(Exception):
         E.expense_lines(bad).collect()
+
+
+def test_headings_too_large_to_send_around(spark, sf0001, monkeypatch):
+    """Joining headings by page group gives the rows that sending them to every task gives."""
+    pages = spark.read.parquet(f"{sf0001}/expense_pages.parquet")
+    sent = E.expense_lines(pages)
+    monkeypatch.setattr(rowset, "BROADCAST_CHARACTERS", -1)
+    joined = E.expense_lines(pages)
+    assert sent.count() == joined.count() > 0
+    assert sent.exceptAll(joined).isEmpty()

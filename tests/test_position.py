@@ -43,3 +43,11 @@ def test_trailer_drop_with_a_hot_file(spark):
         by_file.setdefault(r["source_file"], []).append(r["row_no"])
     want = sorted((f, p) for f, ps in by_file.items() for p in sorted(ps)[:-3])
     assert sorted((r["source_file"], r["row_no"]) for r in kept.collect()) == want
+
+
+def test_trailers_of_rows_filtered_before(spark):
+    """The last rows belong to the whole file, also where they hold another year than the kept rows."""
+    whole = spark.createDataFrame([("a", n, "2024" if n in (1, 2, 5) else "2025") for n in range(1, 7)],
+                                  "source_file string, row_no long, year string")
+    kept = drop_trailer(whole.filter("year = '2024'"), 3, whole=whole)
+    assert sorted(r["row_no"] for r in kept.collect()) == [1, 2]
