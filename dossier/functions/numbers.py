@@ -79,3 +79,8 @@ def lenient_int(c, missing: int = -1) -> Column:
              .when(digits.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(digits.try_cast("bigint")))
     return (F.when(col.isNull(), F.lit(missing).cast("bigint"))
             .when(text.rlike(SCIENTIFIC_TEXT), whole))
+
+
+def plain_text(c) -> Column:
+    """A decimal as text without trailing fraction zeros ('1234.5', '-0.07', '1000')."""
+    return F.regexp_replace(as_column(c).cast("string"), r"\.0*$|(\.[0-9]*[1-9])0+$", "$1")

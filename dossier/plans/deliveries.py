@@ -7,7 +7,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier.functions.common import to_pydate
@@ -15,8 +15,11 @@ from dossier.functions.text import letters_only
 from dossier.operators.position import number_rows
 from dossier.plans import access, calendar, counterparty, expense, landing, ledger, notices, reconciliation
 from dossier.plans import subscriptions, timecards
+from dossier.session import scratch_path
+from dossier.sinks.archive import stamped_name
 from dossier.sinks.outbox import build_outbox
-from dossier.sinks.workbooks import SheetLayout, kinds_of, render, sheet_rows, workbook_markers
+from dossier.sinks.workbooks import SheetLayout, kinds_of, render, save_files, sheet_rows, workbook_markers
+from dossier.sources.files import decode_workbooks
 from dossier.tables import read_table
 
 SENDER = "reports@example.com"
@@ -25,11 +28,32 @@ EXPENSE_USERS = "expense-report-users@example.com"
 COMPLIANCE_USERS = "compliance-users@example.com"
 RECON_USERS = "reconciliation-users@example.com"
 LEDGER_USERS = "ledger-report-users@example.com"
-RECON_FILE = "Reconciliation_Detail_Report_{month}.xlsx"
-LEDGER_FILE = "Ledger_Detail_Report_FY{year}.xlsx"
 LEDGER_SHEET = "Ledger_Detail_Report"
 
 
+def recon_file(month: Column) -> Column:
+    """The month-close workbook's name."""
+    return F.concat(F.lit("Reconciliation_Detail_Report_"), month.cast("string"), F.lit(".xlsx"))
+
+
+def ledger_file(year: Column, run_day: Column) -> Column:
+    """The ledger workbook's name; the run day keeps a year's workbooks apart."""
+    return F.concat(F.lit("Ledger_Detail_Report_FY"), year.cast("string"), F.lit("_"),
+                    F.date_format(run_day, "yyyyMMdd"), F.lit(".xlsx"))
+
+
+def workbook_names(cal: DataFrame, run_time: str = "06:00:00") -> DataFrame:
+    """File and archive names of the gated workbooks for every day on which they are made."""
+    months = calendar.month_close_gate_days(cal).select(
+        F.lit("reconciliation").alias("report"), "run_day", F.col("month_id").alias("period"),
+        recon_file(F.col("month_id")).alias("workbook"))
+    years = calendar.fiscal_friday_gates(cal).select(
+        F.lit("ledger").alias("report"), "run_day", F.col("fiscal_year").cast("string").alias("period"),
+        ledger_file(F.col("fiscal_year"), F.col("run_day")).alias("workbook"))
+    stamp = F.concat(F.col("run_day").cast("string"), F.lit("_" + run_time.replace(":", "_")))
+    return months.unionByName(years).withColumn("archive_name", stamped_name(F.col("workbook"), stamp))
+
+
 def _ordered(df: DataFrame, keys: list[str]) -> DataFrame:
     return number_rows(df, [F.col(k).asc_nulls_last() for k in keys], name="_position")
 
@@ -82,11 +106,24 @@ def reconciliation_workbook(export: DataFrame, cal: DataFrame, as_of) -> DataFra
     """The gated month's workbook (sheet named by the month); none when the gate is closed."""
     report = reconciliation.reconciliation_report(export, cal, as_of)
     cols = reconciliation.RECON_LAYOUT
-    layout = SheetLayout("Reconciliation", cols, kinds=kinds_of(report, cols))
+    layout = SheetLayout("Reconciliation", cols, reconciliation.RECON_HEADINGS, kinds_of(report, cols))
     month = F.col("period_name").cast("string")
     rows = sheet_rows(_ordered(report, cols), layout, 1, month,
-                      F.concat(F.lit("Reconciliation_Detail_Report_"), month, F.lit(".xlsx")), F.col("_position"), month)
-    return render(rows, {1: layout}).withColumn("report", F.lit("reconciliation_report"))
+                      recon_file(month), F.col("_position"), month)
+    return render(rows, {1: layout}, datetime_format="dd-mmmm-yyyy").withColumn("report", F.lit("reconciliation_report"))
+
+
+def reconciliation_workbook_rows(spark: SparkSession, export: DataFrame, cal: DataFrame, as_of) -> DataFrame:
+    """The month-close workbook as its readers see it: written, then read back row by row."""
+    path = scratch_path(spark, "reconciliation-workbook")
+    save_files(reconciliation_workbook(export, cal, as_of), path)
+    dates = [i for i, c in enumerate(reconciliation.RECON_LAYOUT) if c in ("end_date", "actual_end_date")]
+    heading = F.col("row_no") == 1
+    shown = F.transform("cells", lambda c, i: F.when(~heading & i.isin(dates), F.date_format(
+        c.try_cast("timestamp_ntz"), "dd-MMMM-yyyy")).when(c != "", c))
+    rows = decode_workbooks(spark.read.parquet(path)).select(heading.alias("heading"), shown.alias("cells"))
+    # Every part of a split workbook repeats the heading.
+    return rows.filter("heading").distinct().unionByName(rows.filter("NOT heading"))
 
 
 def ledger_workbook(export: DataFrame, cal: DataFrame, as_of) -> DataFrame:
@@ -94,7 +131,7 @@ def ledger_workbook(export: DataFrame, cal: DataFrame, as_of) -> DataFrame:
     report = ledger.ledger_detail_with_year(export, cal, as_of)
     cols = ledger.LEDGER_LAYOUT
     layout = SheetLayout(LEDGER_SHEET, cols, kinds=kinds_of(report, cols))
-    name = F.concat(F.lit("Ledger_Detail_Report_FY"), F.col("fiscal_year"), F.lit(".xlsx"))
+    name = ledger_file(F.col("fiscal_year"), F.lit(to_pydate(as_of)))
     rows = sheet_rows(_ordered(report, ["fiscal_year", *ledger._DIMS]), layout, 1, name, name, F.col("_position"))
     return render(rows, {1: layout}).withColumn("report", F.lit("ledger_detail_report"))
 
@@ -171,28 +208,30 @@ def daily_outbox(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
     month = calendar.month_close_gate(cal, as_of)
     periods = t("recon_export").select(F.col("period_name").alias("month_id"))
     month = month.join(periods, "month_id", "left_semi")
-    recon_name = F.concat(F.lit("Reconciliation_Detail_Report_"), F.col("month_id"), F.lit(".xlsx"))
     msgs.append(build_outbox(month, "reconciliation_report", "report", SENDER, RECON_USERS,
                              F.concat(F.lit("Reconciliation Detail Report - "), F.col("month_id")),
                              F.concat(F.lit("The reconciliation detail for "), F.col("month_id"), F.lit(" is attached.")),
-                             F.array(recon_name)))
+                             F.array(recon_file(F.col("month_id")))))
 
     year = calendar.fiscal_friday_gate(cal, as_of)
     years = ledger.strip_trailers(t("ledger_export")).select(F.col("fiscal_year").cast("int").alias("fiscal_year"))
     year = year.join(years, "fiscal_year", "left_semi")
-    ledger_name = F.concat(F.lit("Ledger_Detail_Report_FY"), F.col("fiscal_year").cast("string"), F.lit(".xlsx"))
+    ledger_name = ledger_file(F.col("fiscal_year"), F.lit(to_pydate(as_of)))
     msgs.append(build_outbox(year, "ledger_detail_report", "report", SENDER, LEDGER_USERS,
                              F.concat(F.lit("Ledger Detail Report - FY"), F.col("fiscal_year").cast("string")),
                              F.lit("The ledger detail report is attached."), F.array(ledger_name)))
 
-    delivery = timecards.delivery(t("timecards"), landed)
-    released = F.col("released")
+    addresses = timecards.recipient_addresses(t("timecards"), t("recipient_list")).withColumnRenamed("status", "_reach")
+    delivery = timecards.delivery(t("timecards"), landed).join(addresses, "recipient", "left")
+    reachable = F.coalesce(F.col("_reach") == "ok", F.lit(False))
+    sent = F.col("released") & reachable
     msgs.append(build_outbox(
-        delivery, "timecard_burst", F.when(released, "report").otherwise("failure"), SENDER,
-        F.when(released, F.col("recipient")).otherwise(OPERATORS), F.col("subject"),
-        F.when(released, F.lit("Your team's timecard summary and detail are attached."))
-        .otherwise(F.concat(F.lit("Missing files: "), F.array_join("missing", ", "))),
-        F.when(released, F.col("attachments")).otherwise(F.array().cast("array<string>"))))
+        delivery, "timecard_burst", F.when(sent, "report").otherwise("failure"), SENDER,
+        F.when(sent, F.col("to_addr")).otherwise(OPERATORS), F.col("subject"),
+        F.when(sent, F.coalesce("message", F.lit("Your team's timecard summary and detail are attached.")))
+        .when(~F.col("released"), F.concat(F.lit("Missing files: "), F.array_join("missing", ", ")))
+        .otherwise(F.concat(F.lit("No address for "), F.col("recipient"))),
+        F.when(sent, F.col("attachments")).otherwise(F.array().cast("array<string>")), cc=F.when(sent, F.col("cc_addr"))))
 
     subs = subscriptions.subscriptions(subscriptions.image_requests(spark), landed, as_of)
     requests = subscriptions.image_requests(spark).groupBy("view").agg(
@@ -212,11 +251,21 @@ def daily_outbox(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
                                   landing.processed_files(t("processed_log"), landed))
     msgs.append(build_outbox(summary, "landing_ingest", "summary", SENDER, OPERATORS, "File conversion summary",
                              F.concat(F.lit("Files found: "), F.col("files_found").cast("string"),
-                                      F.lit("\nFiles converted: "), F.col("csv_generated").cast("string"),
-                                      F.lit("\n"), F.col("message"))))
+                                      F.lit("\nFiles converted: "), F.col("csv_generated").cast("string"))))
+    lists = notices.landing_messages(landed, t("file_formats"), t("processed_log"))
+    msgs.append(build_outbox(lists, "landing_ingest", "summary", SENDER, OPERATORS,
+                             F.concat(F.lit("Files of the "), F.col("run"), F.lit(" - part "), F.col("part_no")),
+                             F.col("body_html")))
     return _dated(reduce(DataFrame.unionByName, msgs), as_of)
 
 
+def preparer_messages(digests: DataFrame, as_of) -> DataFrame:
+    """One message per preparer with open reconciliations; without a name it can't be delivered."""
+    return _dated(build_outbox(
+        digests, "open_reconciliations", F.when(F.col("preparer").isNull(), "undeliverable").otherwise("digest"), SENDER,
+        F.col("preparer"), F.concat(F.lit("Open reconciliations: "), F.col("open_rows")), F.col("body_html")), as_of)
+
+
 def _dated(messages: DataFrame, as_of) -> DataFrame:
     """The same message on another day is another message."""
     return messages.withColumn("message_id", F.sha2(F.concat_ws("|", F.lit(str(as_of)), "message_id"), 256))
@@ -234,6 +283,17 @@ def failure_notices(spark: SparkSession, failures: dict[str, str], as_of) -> Dat
 DEFAULT_AS_OF = "2025-12-05"
 
 
+def reconciliation_workbook_name_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The names of the month-close and ledger workbooks."""
+    return workbook_names(read_table(spark, base_dir, "fiscal_calendar"))
+
+
+def reconciliation_workbook_job(spark: SparkSession, base_dir: str, as_of=reconciliation.DEFAULT_AS_OF) -> DataFrame:
+    """The rows of the month-close workbook made on ``as_of``."""
+    return reconciliation_workbook_rows(spark, read_table(spark, base_dir, "recon_export"),
+                                        read_table(spark, base_dir, "fiscal_calendar"), as_of)
+
+
 def report_workbook_render_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every report's workbooks, rendered in parallel."""
     return report_workbooks(spark, base_dir)
@@ -251,7 +311,6 @@ def delivery_archive_plan(spark: SparkSession, base_dir: str, as_of) -> DataFram
     from the outbox to its archive folder with ``_<yyyy-MM-dd>`` before the
     extension, so a later run never overwrites them.
     """
-    from dossier.sinks.archive import stamped_name
     from dossier.sources.landing import OUTBOX
 
     landed = read_table(spark, base_dir, "landed_rows")

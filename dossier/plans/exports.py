@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dossier.functions.numbers import is_amount_text
 from dossier.operators.position import join_null_safe
+from dossier.plans.calendar import fiscal_friday_gates, month_close_gate_days
 from dossier.plans.ledger import strip_trailers
 from dossier.tables import read_table
 
@@ -16,6 +17,30 @@ LEDGER_POSITION = ("source_file", "row_no", "index")
 VALUE_COLUMNS = ("measure_names", "measure_values")
 
 
+def archive_schedule(recon: DataFrame, ledger: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per export file, the gated report days that read it; after the last one the file can be archived.
+
+    Each export shrinks to its distinct files and periods before it meets the calendar.
+    """
+    def runs(export: DataFrame, label: str, periods: DataFrame, gates: DataFrame) -> DataFrame:
+        days = periods.distinct().join(F.broadcast(gates), "period").select("source_file", "run_day")
+        per_file = days.groupBy("source_file").agg(F.count_distinct("run_day").alias("runs"),
+                                                   F.max("run_day").alias("archive_on"))
+        return (export.select("source_file").distinct().join(per_file, "source_file", "left")
+                .select(F.lit(label).alias("export"), "source_file",
+                        F.coalesce("runs", F.lit(0)).cast("bigint").alias("runs"), "archive_on"))
+
+    months = month_close_gate_days(calendar).withColumnRenamed("month_id", "period")
+    years = fiscal_friday_gates(calendar).select("run_day", F.col("fiscal_year").cast("string").alias("period"))
+    return runs(recon, "recon", recon.select("source_file", F.col("period_name").alias("period")), months).unionByName(
+        runs(ledger, "ledger", strip_trailers(ledger).select("source_file", F.col("fiscal_year").alias("period")), years))
+
+
+def export_archive_schedule_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each reconciliation and ledger export file can be archived."""
+    return archive_schedule(*[read_table(spark, base_dir, t) for t in ("recon_export", "ledger_export", "fiscal_calendar")])
+
+
 def pivot_conflicts(export: DataFrame, label: str, position=RECON_POSITION) -> DataFrame:
     """Rows whose pivot key and measure name occur more than once (NULLs equal).
 
@@ -98,3 +123,18 @@ FROM u GROUP BY source_file, column_name
 
 EXPORT_COLUMN_WIDTHS_SQL = _widths_sql("recon_export", "row_no")
 LEDGER_COLUMN_WIDTHS_SQL = _widths_sql("ledger_export", 'row_no, "index"')
+
+EXPORT_ARCHIVE_SCHEDULE_SQL = """
+WITH m AS (SELECT run_day, min(month_id) AS period
+           FROM (SELECT month_close_day + 1 AS run_day, month_id FROM fiscal_calendar WHERE load_month_flag = 'Y')
+           WHERE run_day IN (SELECT cal_day FROM fiscal_calendar) GROUP BY run_day),
+y AS (SELECT cal_day AS run_day, CAST(fiscal_year AS VARCHAR) AS period FROM fiscal_calendar
+      WHERE day_name = 'Friday' AND fiscal_week_of_month = 1),
+l AS (SELECT source_file, fiscal_year FROM ledger_export
+      QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY row_no DESC) > 3),
+r AS (SELECT 'recon' AS export, source_file, run_day FROM recon_export JOIN m ON period = period_name
+      UNION SELECT 'ledger', source_file, run_day FROM l JOIN y ON period = fiscal_year),
+f AS (SELECT 'recon' AS export, source_file FROM recon_export UNION SELECT 'ledger', source_file FROM ledger_export)
+SELECT export, source_file, count(run_day) AS runs, max(run_day) AS archive_on
+FROM f LEFT JOIN r USING (export, source_file) GROUP BY ALL
+"""

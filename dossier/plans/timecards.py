@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dossier.functions.dates import US_DATE
 from dossier.functions.text import letters_only
 from dossier.operators.position import drop_trailer, first_in_order, number_rows
 from dossier.sources.landing import outbox_files
@@ -51,6 +52,32 @@ def manager_sheet(timecards: DataFrame) -> DataFrame:
     return numbered.select("recipient", F.col("position").cast("int"), "source_file", "row_no", *SHEET_LAYOUT)
 
 
+def recipient_addresses(timecards: DataFrame, recipients: DataFrame) -> DataFrame:
+    """Each manager's addresses and mail text; 'no address' marks those who can't be reached.
+
+    Managers come from the data and from the control table ``recipients``, whose
+    first line for a name counts as a whole.
+    """
+    listed = (recipients.groupBy(F.col("name").alias("recipient"))
+              .agg(F.min_by(F.struct("to_addr", "cc_addr", "message"), "line_no").alias("_r")))
+    found = data_rows(timecards).select("recipient").filter("recipient IS NOT NULL").distinct()
+    to = F.col("_r.to_addr")
+    return found.join(listed, "recipient", "full").select(
+        "recipient", to.alias("to_addr"), F.col("_r.cc_addr").alias("cc_addr"), F.col("_r.message").alias("message"),
+        F.when(F.trim(to) != "", "ok").otherwise("no address").alias("status"))
+
+
+def hours_summary(timecards: DataFrame) -> DataFrame:
+    """Hours per manager, week, sub-manager and task category, with those adjusted on a later day."""
+    rows = data_rows(timecards).filter("recipient IS NOT NULL")
+    week = F.try_to_date(F.regexp_extract("week_ending_label", r"[0-9]{2}/[0-9]{2}/[0-9]{4}", 0), "MM/dd/yyyy")
+    late = F.try_to_date("adj_time_card_date", US_DATE) > F.try_to_date("time_card_dt", US_DATE)
+    hours = F.coalesce("hours", F.lit(0.0))
+    return (rows.withColumn("week_ending", week).groupBy("recipient", "week_ending", "itlt_l3", "task_category")
+            .agg(F.sum(hours).alias("hours"), F.sum(F.when(late, hours).otherwise(0.0)).alias("late_hours"),
+                 F.count_distinct("employee_num").alias("employees")))
+
+
 def period_labels(timecards: DataFrame) -> DataFrame:
     """The label of each manager's first data row, which names the sheet."""
     rows = data_rows(timecards).filter(F.col("recipient").isNotNull())
@@ -156,6 +183,16 @@ def timecard_manager_sheet_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return manager_sheet(read_table(spark, base_dir, "timecards"))
 
 
+def timecard_recipients_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The addresses of every timecard message."""
+    return recipient_addresses(read_table(spark, base_dir, "timecards"), read_table(spark, base_dir, "recipient_list"))
+
+
+def timecard_hours_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weekly hours behind each manager's summary pages."""
+    return hours_summary(read_table(spark, base_dir, "timecards"))
+
+
 def timecard_period_labels_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sheet name of each manager's timecard workbook."""
     return period_labels(read_table(spark, base_dir, "timecards"))
@@ -236,3 +273,22 @@ pages AS (
 SELECT recipient, CAST(row_number() OVER (PARTITION BY recipient ORDER BY sec, k) AS INTEGER) AS page_no, section, item
 FROM pages
 """
+
+TIMECARD_RECIPIENTS_SQL = """
+WITH d AS (SELECT * FROM timecards QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY row_no DESC) > 1),
+n AS (SELECT itlt_l2 AS recipient FROM d WHERE itlt_l2 IS NOT NULL UNION SELECT name FROM recipient_list),
+r AS (SELECT * FROM recipient_list QUALIFY row_number() OVER (PARTITION BY name ORDER BY line_no) = 1)
+SELECT recipient, to_addr, cc_addr, message,
+       CASE WHEN trim(coalesce(to_addr, '')) = '' THEN 'no address' ELSE 'ok' END AS status
+FROM n LEFT JOIN r ON r.name = n.recipient
+"""
+
+TIMECARD_HOURS_SUMMARY_SQL = r"""
+WITH d AS (SELECT * FROM timecards QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY row_no DESC) > 1)
+SELECT itlt_l2 AS recipient,
+       CAST(try_strptime(regexp_extract(week_ending_label, '\d{2}/\d{2}/\d{4}'), '%m/%d/%Y') AS DATE) AS week_ending,
+       itlt_l3, task_category, sum(coalesce(hours, 0)) AS hours,
+       sum(CASE WHEN try_strptime(adj_time_card_date, '%m/%d/%Y') > try_strptime(time_card_dt, '%m/%d/%Y')
+                THEN coalesce(hours, 0) ELSE 0 END) AS late_hours, count(DISTINCT employee_num) AS employees
+FROM d WHERE itlt_l2 IS NOT NULL GROUP BY ALL
+"""
