@@ -1,121 +1,112 @@
-"""Removing lines that repeat an earlier line, also with one word changed.
-
-Equal lines are found by their hash. Lines one word apart are found through
-their deletion neighbourhood: every line is keyed by what is left of it without
-each of its words, so two lines that differ in one word share a key. Only lines
-whose first or last half also begins or ends another line can have such a
-partner, so only they are spelled out. Each key's group is compared with its
-earliest line alone, so a group of any size costs one row per member. All of it
-is column expressions.
+"""Removing lines that repeat an earlier line, also with up to one word in ten changed.
+
+Equal lines are found by their hash. For the others, every line is keyed by the
+smallest hashes of its runs of three words. A changed word spoils three runs at
+most, so with one key more than its edits can spoil, a line shares a key with
+every line that near to it. Lines that share a key are compared in full by word
+edit distance: first each with the earliest of its key, which settles most
+members of a large group in one row each, then the rest with all earlier ones.
+All of it is column expressions.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dossier.session import scratch_path
 
 MIN_WORDS = 3        # shorter lines always stay
-WORDS_PER_EDIT = 10  # lines from this length on may differ in one word
-MASK = (1 << 40) - 1  # keeps hashes so small that a line's sum of them fits a long
+WORDS_PER_EDIT = 10  # two lines may differ in one word for every so many words of the shorter one
+RUN = 3              # neighbouring words hashed together
+LETTERS = 0xF0000    # code points from U+10000 on, which stand for words
+
+
+def tidy(line: str) -> Column:
+    """The line without spaces around it."""
+    return F.trim(line)
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
     """``(at, line, words, hash)`` of every line with enough words; ``at`` is its document and number, in reading order."""
     lines = docs.filter("doc_id is not null").select(
         "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.select(F.struct("doc_id", "line_no").alias("at"), F.trim("line").alias("line"))
+    lines = lines.select(F.struct("doc_id", "line_no").alias("at"), tidy("line").alias("line"))
     return (lines.withColumn("words",
                              F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
             .filter(F.col("words") >= MIN_WORDS).withColumn("hash", F.xxhash64("line")))
 
 
-def halves() -> Column:
-    """Hashes of a line's first and last half, for its own length and for a line one word shorter.
+def edits(words: Column) -> Column:
+    """How many words may differ between a line of so many words and a longer one."""
+    return F.floor(words / WORDS_PER_EDIT).cast("int")
 
-    Of two lines one word apart, one half of the shorter also begins or ends the longer.
-    """
-    def both(size: Column) -> list[Column]:
-        return [F.xxhash64(F.lit(side), size, F.call_function("substring_index", F.col("line"), F.lit(" "), size * side))
-                for side in (1, -1)]
 
-    half = F.floor(F.col("words") / 2).cast("int")
-    # With an odd number of words, the line that is one word shorter has halves of the same size.
-    return (F.when(F.col("words") < WORDS_PER_EDIT, None).when(F.col("words") % 2 == 1, F.array(*both(half)))
-            .otherwise(F.array(*both(half), *both(half - 1))))
+def with_run_keys(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``keys``: the smallest hashes of runs of words, one more than the edits can spoil, or null."""
+    # The split words are a column of their own, as a lambda would split the line again for each run.
+    split = lines.withColumn("split", F.when(F.col("words") >= WORDS_PER_EDIT, F.split("line", " ")))
+    runs = F.transform(F.sequence(F.lit(0), F.size("split") - RUN),
+                       lambda i: F.xxhash64(*[F.get("split", i + n) for n in range(RUN)]))
+    keys = F.slice(F.sort_array(F.array_distinct(runs)), F.lit(1), edits(F.col("words")) * RUN + 1)
+    return split.withColumn("keys", F.when(F.col("split").isNotNull(), keys)).drop("split")
 
 
-def without(words: Column, gap: Column) -> Column:
-    """The words except the one at ``gap``, counted from 1; all of them if ``gap`` is 0."""
-    return F.when(gap == 0, words).otherwise(
-        F.concat(F.slice(words, F.lit(1), gap - 1), F.slice(words, gap + 1, F.size(words))))
+def lettered(line: str) -> Column:
+    """The line with one character for each word, drawn by the word's hash, so that character edits are word edits."""
+    codes = F.transform(F.split(line, " "), lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(LETTERS)) + 0x10000))
+    return F.decode(F.unhex(F.concat(F.lit("000"), F.array_join(codes, "000"))), "UTF-32")
 
 
-def neighbourhood(lines: DataFrame) -> DataFrame:
-    """``(at, gap, key)``: a key of each line without its word number ``gap``, and with ``gap`` 0 of the whole line.
+def near_pairs(pairs: DataFrame, letters: DataFrame) -> DataFrame:
+    """``at`` of those ``pairs(at, other)`` whose lines are within the allowed edits of each other."""
+    other = letters.select(F.col("at").alias("other"), F.col("letters").alias("other_letters"))
+    allowed = edits(F.least(F.char_length("letters"), F.char_length("other_letters")))
+    return (pairs.distinct().join(letters, "at").join(other, "other")
+            .filter(F.call_function("levenshtein", "letters", "other_letters", allowed) >= 0).select("at").distinct())
 
-    A key adds up hashes of neighbouring words. Taking a word out changes three
-    terms of the sum, so a line's keys take time in proportion to its length.
-    """
-    ends = F.array(F.lit(""))
-
-    def pair(a: Column, b: Column) -> Column:
-        return F.xxhash64(a, b).bitwiseAND(F.lit(MASK))
-
-    def word(i: Column) -> Column:
-        return F.get("w", i)
-
-    padded = lines.select("at", F.concat(ends, F.split("line", " "), ends).alias("w"))
-    whole = F.aggregate(F.sequence(F.lit(1), F.size("w") - 1), F.lit(0).cast("bigint"),
-                        lambda total, i: total + pair(word(i - 1), word(i)))
-    summed = padded.withColumn("whole", whole)
-    keys = F.transform(F.sequence(F.lit(0), F.size("w") - 2), lambda i: F.struct(
-        i.alias("gap"),
-        F.when(i == 0, F.col("whole")).otherwise(
-            F.col("whole") - pair(word(i - 1), word(i)) - pair(word(i), word(i + 1)) + pair(word(i - 1), word(i + 1))
-        ).alias("key")))
-    return summed.select("at", F.inline(keys))
-
-
-def one_word_apart(lines: DataFrame) -> DataFrame:
-    """``at`` of those ``lines(at, line)``, all different, that an earlier one of them equals but for one word."""
-    keys = neighbourhood(lines)
-    gaps = keys.filter("gap > 0")
-    # Lines with one word replaced share key and gap; each is held against the earliest.
-    first = gaps.groupBy("key", "gap").agg(F.min("at").alias("other"), F.max("at").alias("last")).filter("other < last")
-    replaced = gaps.join(first, ["key", "gap"]).filter("other < at").select(
-        "at", "gap", "other", F.col("gap").alias("other_gap"))
-    # A line with one word more meets the whole shorter line.
-    shorter = keys.filter("gap = 0").select("key", F.col("at").alias("other"), F.col("gap").alias("other_gap"))
-    added = gaps.join(shorter, "key").select("at", "gap", "other", "other_gap")
-    text = lines.select("at", F.split("line", " ").alias("words"))
-    pairs = (replaced.union(added).join(text, "at")
-             .join(text.select(F.col("at").alias("other"), F.col("words").alias("other_words")), "other"))
-    same = without(F.col("words"), F.col("gap")) == without(F.col("other_words"), F.col("other_gap"))
-    return pairs.filter(same).select(F.greatest("at", "other").alias("at")).distinct()
+
+def similar_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``at`` of those ``distinct(at, words, keys)`` lines that an earlier one of them nearly equals."""
+    spark = docs.sparkSession
+    group = Window.partitionBy("key").orderBy("at")
+    path = scratch_path(spark, "shared-runs")
+    (distinct.select("at", "words", F.explode("keys").alias("key"))
+     .select("key", "at", "words", F.lag("at").over(group).alias("before"), F.lead("at").over(group).alias("after"),
+             F.first("at").over(group).alias("first"))
+     .filter("before is not null or after is not null").select("key", "at", "words", "first").write.parquet(path))
+    shared = spark.read.parquet(path)
+
+    wanted = shared.select("at").distinct().groupBy("at.doc_id").agg(F.collect_set("at.line_no").alias("wanted"))
+    path = scratch_path(spark, "similar-lines")
+    (docs.select("doc_id", "text").join(wanted, "doc_id")
+     .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"), "wanted")
+     .filter(F.array_contains("wanted", F.col("line_no")))
+     .select(F.struct("doc_id", "line_no").alias("at"), tidy("line").alias("line"))
+     .select("at", lettered("line").alias("letters")).dropDuplicates(["at"]).write.parquet(path))
+    letters = spark.read.parquet(path)
+
+    path = scratch_path(spark, "near-first-lines")
+    near_pairs(shared.filter("first < at").select("at", F.col("first").alias("other")), letters).write.parquet(path)
+    settled = spark.read.parquet(path)
+    rest = shared.filter("first < at").join(settled, "at", "left_anti")
+    earlier = shared.filter("first < at").select("key", F.col("at").alias("other"), F.col("words").alias("other_words"))
+    close = F.abs(F.col("words") - F.col("other_words")) <= edits(F.least("words", "other_words"))
+    pairs = rest.join(earlier, "key").filter((F.col("other") < F.col("at")) & close).select("at", "other")
+    return settled.union(near_pairs(pairs, letters))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, lines)``: the numbers, from 0, of each document's lines that repeat an earlier line."""
     spark = docs.sparkSession
     path = scratch_path(spark, "distinct-lines")
-    (lines_of(docs).withColumn("halves", halves()).groupBy("hash")
-     .agg(F.min("at").alias("at"), F.count("*").alias("n"), F.first("halves").alias("halves")).write.parquet(path))
+    (with_run_keys(lines_of(docs)).groupBy("hash")
+     .agg(F.min("at").alias("at"), F.count("*").alias("n"), F.first("words").alias("words"),
+          F.first("keys").alias("keys")).write.parquet(path))
     distinct = spark.read.parquet(path)
-    keys = distinct.select("at", F.explode("halves").alias("half"))
-    shared = keys.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1").select("half")
-    candidates = keys.join(shared, "half", "left_semi").select("at").distinct()
-    wanted = candidates.groupBy("at.doc_id").agg(F.collect_set("at.line_no").alias("wanted"))
-    spelled = (docs.select("doc_id", "text").join(wanted, "doc_id")
-               .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"), "wanted")
-               .filter(F.array_contains("wanted", F.col("line_no")))
-               .select(F.struct("doc_id", "line_no").alias("at"), F.trim("line").alias("line")))
-    path = scratch_path(spark, "similar-lines")
-    spelled.dropDuplicates(["at"]).write.parquet(path)
-    near = one_word_apart(spark.read.parquet(path)).withColumn("near", F.lit(True))
+    near = similar_lines(docs, distinct).withColumn("near", F.lit(True))
     repeated = (distinct.select("hash", F.col("at").alias("first"), "n")
                 .join(near.withColumnRenamed("at", "first"), "first", "left").filter("n > 1 or near"))
     return (lines_of(docs).select("hash", "at").join(repeated, "hash").filter("near or at <> first")
@@ -126,9 +117,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, and with ``removed_lines``, how many each lost.
 
     Earlier means a smaller ``doc_id``, then a smaller line number. Lines match
-    if they are equal apart from spaces around them or, where both have ten
-    words or more, differ in one word that was replaced, added or left out. A line also goes if
-    the one it repeats goes itself. Lines of one or two words always stay, and
+    if they are equal apart from spaces around them or differ in at most one
+    word for every ten of the shorter line, replaced, added or left out. A line
+    also goes if the one it repeats goes itself. Lines of one or two words always stay, and
     so do null and empty texts and documents without an id. Rows that repeat a
     ``doc_id`` lose the same lines. A column named ``removed_lines`` is replaced.
     """

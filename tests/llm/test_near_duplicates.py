@@ -78,6 +78,31 @@ def test_repeated_lines_go_and_the_earliest_stays(spark):
         None: ("a b c", 0)}
 
 
+def test_lines_with_a_tenth_of_their_words_changed_match_all_pairs(spark):
+    rng = random.Random(8)
+    lines = []
+    for size in [10, 19, 20, 34, 71, 120]:
+        base = [f"w{rng.randrange(300)}" for _ in range(size)]
+        for changes in [0, 1, size // 10, size // 10, size // 10 + 1, size // 5]:
+            changed = list(base)
+            for _ in range(changes):
+                at = rng.randrange(len(changed))
+                changed[at:at + 1] = rng.choice([[], ["new"], [changed[at], "more"]])
+            lines.append(changed)
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    want = {i for i, b in enumerate(lines) if any(distance(a, b) <= min(len(a), len(b)) // 10 for a in lines[:i])}
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(lines)], "doc_id long, text string")
+    assert {r.doc_id for r in remove_repeated_lines(docs).filter("removed_lines > 0").collect()} == want
+
+
 def test_near_duplicate_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(30, 16))
