@@ -18,25 +18,24 @@ from pyspark.sql import functions as F
 
 from dossier.session import scratch_path
 
-MIN_WORDS = 3        # shorter lines always stay
 WORDS_PER_EDIT = 10  # two lines may differ in one word for every so many words of the shorter one
 RUN = 3              # neighbouring words hashed together
 LETTERS = 0xF0000    # code points from U+10000 on, which stand for words
 
 
 def tidy(line: str) -> Column:
-    """The line without spaces around it."""
-    return F.trim(line)
+    """The line without white space around it, and with spaces for tabs."""
+    return F.trim(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit(" \r\f\v\u00a0\u3000"))
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """``(at, line, words, hash)`` of every line with enough words; ``at`` is its document and number, in reading order."""
+    """``(at, line, words, hash)`` of every line that is not blank; ``at`` is its document and number, in reading order."""
     lines = docs.filter("doc_id is not null").select(
         "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.select(F.struct("doc_id", "line_no").alias("at"), tidy("line").alias("line"))
     return (lines.withColumn("words",
                              F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
-            .filter(F.col("words") >= MIN_WORDS).withColumn("hash", F.xxhash64("line")))
+            .filter(F.col("line") != "").withColumn("hash", F.xxhash64("line")))
 
 
 def edits(words: Column) -> Column:
@@ -117,10 +116,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, and with ``removed_lines``, how many each lost.
 
     Earlier means a smaller ``doc_id``, then a smaller line number. Lines match
-    if they are equal apart from spaces around them or differ in at most one
+    if they are equal apart from white space around them or differ in at most one
     word for every ten of the shorter line, replaced, added or left out. A line
-    also goes if the one it repeats goes itself. Lines of one or two words always stay, and
-    so do null and empty texts and documents without an id. Rows that repeat a
+    also goes if the one it repeats goes itself. Blank lines always stay, and so do
+    null and empty texts and documents without an id. Rows that repeat a
     ``doc_id`` lose the same lines. A column named ``removed_lines`` is replaced.
     """
     found = repeated_lines(docs).select("doc_id", F.col("lines").alias("_lines"))

@@ -73,11 +73,17 @@ def test_repeated_lines_go_and_the_earliest_stays(spark):
         (4, "a b d\n"), (5, ""), (6, None), (None, "a b c")]
     found = remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.text, r.removed_lines) for r in found} == {
-        1: (texts[0][1], 0), 2: ("short line\nstays here alone", 2),
+        1: (texts[0][1], 0), 2: ("stays here alone", 3),
         3: ("two one three four five six seven eight nine ten", 2), 4: ("a b d\n", 0), 5: ("", 0), 6: (None, 0),
         None: ("a b c", 0)}
 
 
+def test_short_lines_and_lines_without_spaces_go_too(spark):
+    texts = [(1, "Wh the.\n\nWh the.\n \t\r\n \t\r\nWh the."), (2, "日本語の長い行です\na\tb\tc"), (3, "日本語の長い行です\na b c\nnew")]
+    found = remove_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {1: "Wh the.\n\n \t\r\n \t\r", 2: texts[1][1], 3: "new"}
+
+
 def test_lines_with_a_tenth_of_their_words_changed_match_all_pairs(spark):
     rng = random.Random(8)
     lines = []
