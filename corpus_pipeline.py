@@ -29,8 +29,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
-    copies = minhash_dedup.near_duplicates(docs).filter("not kept").select("doc_id").distinct()
+    """One document of each group linked by a shingle similarity of 0.8 or more."""
+    copies = minhash_dedup.near_duplicates(docs, percent=80).filter("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -28,7 +28,7 @@ from dossier.session import scratch_path
 
 SHINGLE = 5
 BINS = 128
-BAND = 6             # at a similarity of 0.85 one band agrees with a chance of 0.38, any of 21 of 0.9999
+BAND = 5             # at a similarity of 0.8 one band agrees with a chance of 0.33, any of 25 of 0.9999
 BLOCK_HASHES = 1_000_000
 # Odd multipliers without linear relations, one per position.
 _ODD = [int(m) | 1 for m in mix(np.arange(1, 65, dtype=np.uint64))]
