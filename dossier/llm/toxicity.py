@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by exact TF-IDF cosine over the words that tell the labels
-apart. The examples lie in an inverted index cut into blocks; each word keeps
+Texts are compared by exact TF-IDF cosine over all words of the examples; the
+more a word tells the labels apart, the more it weighs. The examples lie in an inverted index cut into blocks; each word keeps
 its highest weight per block, so whole blocks are skipped once they cannot hold
 a nearer example. Neighbours vote with their similarity, and the votes are
 calibrated on the examples themselves, each scored without its own vote.
@@ -24,8 +24,6 @@ from dossier.session import scratch_path
 MAX_EXAMPLES = 10_000
 NEIGHBOURS = 15
 BLOCK = 256
-# A word belongs to the index if chance gives it so one-sided a spread over the labels at most once in e^12 words.
-MIN_EVIDENCE = 12.0
 RESULT = "struct<score: double, neighbours: array<bigint>>"
 
 
@@ -38,18 +36,22 @@ def word_counts(column: pa.Array):
             yield np.unique(hashes[first[row]:first[row + 1]], return_counts=True)
 
 
-def telling_words(examples: DataFrame) -> np.ndarray:
-    """Sorted hashes of the words whose presence depends on the label, by the Chernoff bound of its count."""
+def example_words(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of all words, and how far each one's presence depends on the label, by the Chernoff bound."""
     n, positives = examples.agg(F.count("*"), F.sum("label")).first()
-    if not 0 < (positives or 0) < n:
-        return np.zeros(0, np.uint64)
-    base, share = positives / n, F.col("both") / F.col("present")
-    evidence = F.col("present") * (F.when(share > 0, share * F.ln(share / base)).otherwise(0)
-                                   + F.when(share < 1, (1 - share) * F.ln((1 - share) / (1 - base))).otherwise(0))
-    told = (examples.select("label", F.explode("words").alias("word"))
-            .groupBy("word").agg(F.count("*").alias("present"), F.sum("label").alias("both"))
-            .filter(evidence >= MIN_EVIDENCE).select("word").toArrow())
-    return np.sort(told["word"].to_numpy().view(np.uint64)) if len(told) else np.zeros(0, np.uint64)
+    evidence = F.lit(0.0)
+    if 0 < (positives or 0) < n:
+        base, share = positives / n, F.col("both") / F.col("present")
+        evidence = F.col("present") * (F.when(share > 0, share * F.ln(share / base)).otherwise(0)
+                                       + F.when(share < 1, (1 - share) * F.ln((1 - share) / (1 - base))).otherwise(0))
+    found = (examples.select("label", F.explode("words").alias("word"))
+             .groupBy("word").agg(F.count("*").alias("present"), F.sum("label").alias("both"))
+             .select("word", evidence.alias("evidence")).toArrow())
+    if not len(found):
+        return np.zeros(0, np.uint64), np.zeros(0)
+    words = found["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    return words[order], found["evidence"].to_numpy()[order]
 
 
 @dataclass
@@ -57,7 +59,7 @@ class ExampleIndex:
     """Labelled examples by word, in blocks, with each word's highest weight per block."""
 
     terms: np.ndarray      # sorted word hashes
-    idf: np.ndarray
+    idf: np.ndarray        # times 1 + the word's evidence for a label
     ids: np.ndarray        # example documents
     labels: np.ndarray
     pointer: np.ndarray    # [term, block]: where its postings begin
@@ -173,19 +175,9 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples:
      .groupBy("words", "counts").agg(F.min(F.struct("doc_id", "label")).alias("first"))
      .select("first.*", "words", "counts").write.parquet(path))
     examples = spark.read.parquet(path)
-    terms = telling_words(examples)
+    terms, evidence = example_words(examples)
 
-    def told(batches):
-        for batch in batches:
-            found = []
-            for words, counts in zip(batch["words"], batch["counts"], strict=True):
-                hashes = words.values.to_numpy().view(np.uint64)
-                known = np.isin(hashes, terms)
-                found.append((hashes[known], counts.values.to_numpy()[known]))
-            yield lists(batch, found)
-
-    # Only the telling words of the examples leave the executors.
-    table = examples.select("doc_id", "label", "words", "counts").mapInArrow(told, schema).toArrow().sort_by("doc_id")
+    table = examples.select("doc_id", "label", "words", "counts").toArrow().sort_by("doc_id")
     marks = table["label"].to_numpy().astype(float)
     words = [w.values.to_numpy().view(np.uint64) for w in table["words"]]
     counts = [c.values.to_numpy() for c in table["counts"]]
@@ -204,7 +196,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples:
     totals = (docs.select("text").mapInArrow(frequencies, "term bigint, texts bigint")
               .groupBy("term").agg(F.sum("texts").alias("texts")).toArrow().sort_by("term"))
     texts = totals["texts"].to_numpy() if len(totals) else np.zeros(len(terms) + 1)
-    idf = np.log((texts[0] + 2) / (texts[1:] + 1))
+    idf = np.log((texts[0] + 2) / (texts[1:] + 1)) * (1 + evidence)
     return build_index(table["doc_id"].to_numpy(), marks, words, counts, terms, idf)
 
 
@@ -222,7 +214,7 @@ def scorer(index: ExampleIndex):
 def toxicity_scores(docs: DataFrame, index: ExampleIndex, text: str | Column = "text") -> DataFrame:
     """``docs`` with a column ``toxicity``: score from 0 to 1 and the ids of the examples that speak for it.
 
-    Null and empty texts, and texts without any telling word, get the share of
+    Null and empty texts, and texts without any word of the examples, get the share of
     toxic examples among such texts. A column named ``toxicity`` is replaced.
     """
     return docs.withColumn("toxicity", scorer(index)(text))

@@ -118,6 +118,16 @@ def test_classifiers_rank_held_out_documents(spark, data_root, query, label, lea
     assert area >= least and found["score"].between(0, 1).all()
 
 
+def test_words_of_few_toxic_examples_count(spark):
+    # Texts and labels are made up for this test.
+    texts = [(i, f"text number n{i} is {'vile' if i % 5 == 0 else 'kind'}", int(i % 5 == 0)) for i in range(30)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    index = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    new = spark.createDataFrame([(1, "how vile"), (2, "how kind")], "doc_id long, text string")
+    vile, kind = (r.toxicity for r in toxicity.toxicity_scores(new, index).orderBy("doc_id").collect())
+    assert vile.neighbours and kind.neighbours and vile.score > 0.5 > kind.score
+
+
 @pytest.mark.parametrize("query", [toxicity.document_toxicity, quality.document_quality])
 def test_classifiers_take_tables_without_rows_or_labels(spark, tmp_path, docs, query):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
