@@ -29,9 +29,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group linked by a shingle similarity of 0.8 or more."""
+    """One document of each group linked by a shingle similarity of 0.8 or more, and one row of each document."""
     copies = minhash_dedup.near_duplicates(docs, percent=80).filter("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return (kept.filter("doc_id is not null").dropDuplicates(["doc_id", "text"])
+            .union(kept.filter("doc_id is null")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
