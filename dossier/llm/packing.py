@@ -2,8 +2,8 @@
 
 A piece of ``n`` tokens costs ``n + n * n / QUADRATIC`` to train on, since
 attention grows with its square. Documents go in descending order to the
-sequence that has cost least so far and still has room; what fits nowhere whole
-is cut to fill the emptiest sequence. Each task packs its own documents a batch
+sequence that has cost least so far and still has room for them whole; what fits
+nowhere whole is cut to fill the sequence with the most room. Each task packs its own documents a batch
 at a time, so nothing is gathered.
 """
 
@@ -39,36 +39,21 @@ def pack(lengths: list[int], capacity: int = CAPACITY) -> list[tuple[int, int, i
 
     Sequences have the sizes of ``room_sizes``; together they are exactly full.
     """
-    room = room_sizes(sum(lengths), capacity)
-    offset = [0] * len(room)
-    by_cost = [(0.0, -size, s) for s, size in enumerate(room)]
-    heapq.heapify(by_cost)
+    room = np.array(room_sizes(sum(lengths), capacity), np.int64)
+    offset, cost = np.zeros(len(room), np.int64), np.zeros(len(room))
     pieces = []
     waiting = [(-min(n, capacity), d, 0, n) for d, n in enumerate(lengths) if n]
     heapq.heapify(waiting)
     while waiting:
         _, document, start, left = heapq.heappop(waiting)
         want = min(left, capacity)
-        passed, chosen = [], None
-        # Only a few of the cheapest sequences are tried whole; a cut costs less than a long search.
-        while by_cost and len(passed) < 16:
-            entry = heapq.heappop(by_cost)
-            if room[entry[2]] >= want:
-                chosen = entry
-                break
-            passed.append(entry)
-        if chosen is None:
-            chosen = max(passed, key=lambda entry: room[entry[2]])
-            passed.remove(chosen)
-        for entry in passed:
-            heapq.heappush(by_cost, entry)
-        cost, order, sequence = chosen
-        length = min(want, room[sequence])
-        pieces.append((document, start, length, sequence, offset[sequence]))
+        fits = room >= want
+        sequence = int(np.where(fits, cost, np.inf).argmin() if fits.any() else room.argmax())
+        length = min(want, int(room[sequence]))
+        pieces.append((document, start, length, sequence, int(offset[sequence])))
         offset[sequence] += length
         room[sequence] -= length
-        if room[sequence]:
-            heapq.heappush(by_cost, (cost + length + length * length / QUADRATIC, order, sequence))
+        cost[sequence] += length + length * length / QUADRATIC
         if left > length:
             heapq.heappush(waiting, (-min(left - length, capacity), document, start + length, left - length))
     return pieces

@@ -46,6 +46,8 @@ def part_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     # Two-byte letters from U+00C0 to U+027F, without the signs for times (C3 97) and divided by (C3 B7).
     lead = (data[:-1] >= 0xC3) & (data[:-1] <= 0xC9)
     letter[1:] |= lead & ~((data[:-1] == 0xC3) & ((data[1:] == 0x97) | (data[1:] == 0xB7)))
+    # The small form of U+0130 (C4 B0) ends in a combining dot, which is no letter.
+    letter[1:] &= ~((data[:-1] == 0xC4) & (data[1:] == 0xB0))
     at = np.flatnonzero(letter[:-1] & _SIGN[data[1:]]) + 1
     return np.insert(data, at, 32), offsets + np.searchsorted(at, offsets)
 
@@ -81,7 +83,7 @@ class TextEncoder:
         self.used = 0
 
     def _word(self, word: str, plain: bool) -> list[int]:
-        if plain and LATIN_WORD.fullmatch(word):
+        if plain and LATIN_WORD.fullmatch(word) and word == word.lower():  # Š and Ł lie among the small letters
             parts = [word] if word.isalpha() else LATIN_PARTS.findall(word)
             return [t.id for part in parts for t in self.tokenizer.model.tokenize(
                 part if part.isascii() else part.encode().decode("latin-1").translate(self.letters))]

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from dossier.llm import quality, toxicity
 from dossier.llm.license_scan import scan_licenses
 from dossier.llm.mixing import mix_sources
-from dossier.llm.packing import default_tokenizer, pack, pack_documents
+from dossier.llm.packing import default_tokenizer, pack, pack_documents, room_sizes
 from dossier.llm.token_files import pack_segment, read_token_files, unpack_segment, write_token_files
 from dossier.llm.tokens import TextEncoder
 from dossier.llm.vector_search import nearest_vectors
@@ -72,6 +72,15 @@ def test_words_encode_as_the_tokenizer_does():
     assert found == [ids_of(t, 0)[:-1] for _, t in TEXTS]
 
 
+def test_letters_with_accents_encode_as_the_tokenizer_does():
+    letters = [chr(c) for c in range(0xC0, 0x250)]
+    texts = [*letters, *(f"a{c}b" for c in letters), *(f"{c}koda, {c}." for c in letters), "Škoda Łódź ČAPEK İstanbul"]
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    found = [ids[a:b].tolist() for ids, at in TextEncoder(default_tokenizer()).encode(pa.array(texts))
+             for a, b in zip(at[:-1], at[1:])]
+    assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_packing_keeps_every_id_once(docs):
     rows = pack_documents(docs, default_tokenizer()).collect()
     whole = [t for i, t in TEXTS if i == 7][0]
@@ -91,6 +100,22 @@ def test_sequences_are_full_and_gapless():
     assert all(n == 4096 or n & (n - 1) == 0 for n in filled.values()) and sum(filled.values()) == sum(lengths)
 
 
+def test_documents_go_to_the_cheapest_sequence_with_room():
+    lengths = [int(n) for n in np.random.default_rng(3).integers(1, 3000, 400)]
+    room = room_sizes(sum(lengths), 4096)
+    cost = [0.0] * len(room)
+    for _, start, n, sequence, _ in pack(lengths):
+        fits = [s for s, left in enumerate(room) if left >= n]
+        assert sequence == min(fits, key=lambda s: cost[s]) or n == room[sequence] == max(room)
+        room[sequence] -= n
+        cost[sequence] += n + n * n / 8192
+    # A document is cut only where no sequence had room for all of it.
+    room = room_sizes(sum(lengths), 4096)
+    for document, start, n, sequence, _ in pack(lengths):
+        assert n == lengths[document] - start or max(room) < lengths[document] - start
+        room[sequence] -= n
+
+
 def test_token_files_come_back(spark, docs, tmp_path):
     write_token_files(docs, str(tmp_path / "ids"), default_tokenizer())
     found = sorted(read_token_files(spark, str(tmp_path / "ids")).collect(), key=lambda r: r.start)
