@@ -1,16 +1,16 @@
 """Toxicity scores from the nearest labelled examples.
 
 Texts are compared by exact TF-IDF cosine over all words of the examples; the
-more a word tells the labels apart, the more it weighs. The examples lie in an inverted index cut into blocks; each word keeps
-its highest weight per block, so whole blocks are skipped once they cannot hold
-a nearer example. Neighbours vote with their similarity, and the votes are
+more a word tells the labels apart, the more it weighs. The examples lie in an
+inverted index cut into blocks. Each common word keeps its highest weight per
+block, so examples are skipped once they cannot be nearer. Neighbours vote with their similarity, and the votes are
 calibrated on the examples themselves, each scored without its own vote.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,8 @@ from dossier.session import scratch_path
 
 MAX_EXAMPLES = 10_000
 NEIGHBOURS = 15
-BLOCK = 256
+BLOCK = 64
+COMMON = 1024         # words with a column of weights instead of a list
 RESULT = "struct<score: double, neighbours: array<bigint>>"
 
 
@@ -54,18 +55,30 @@ def example_words(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return words[order], found["evidence"].to_numpy()[order]
 
 
+def ranges(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions from each begin up to its end, one range after the other, and the ranges' lengths."""
+    lengths = ends - begins
+    return np.repeat(begins - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum()), lengths
+
+
 @dataclass
 class ExampleIndex:
-    """Labelled examples by word, in blocks, with each word's highest weight per block."""
+    """Labelled examples by word.
+
+    Rare words list their examples. The words that most examples hold would make
+    long lists; they have a column of weights each, with the highest one per block of examples.
+    """
 
     terms: np.ndarray      # sorted word hashes
     idf: np.ndarray        # times 1 + the word's evidence for a label
     ids: np.ndarray        # example documents
     labels: np.ndarray
-    pointer: np.ndarray    # [term, block]: where its postings begin
+    begin: np.ndarray      # per term, and the end: where its postings begin; common words have none
     example: np.ndarray    # postings: example number
     weight: np.ndarray     # postings: normalised TF-IDF weight
-    highest: np.ndarray    # [term, block]
+    column: np.ndarray     # per term: its column among the common words, or -1
+    common: np.ndarray     # [block, column, example]: weights
+    highest: np.ndarray    # [block, column]
     votes: np.ndarray      # calibration: rising votes ...
     share: np.ndarray      # ... and the share of label 1 there
     unmatched: float       # share of label 1 among examples without any indexed word
@@ -81,25 +94,29 @@ class ExampleIndex:
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The examples with the highest cosine above 0, ties to the earlier one, and their cosines."""
-        bounds = weights @ self.highest[terms]
-        found, cosines, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or bounds[block] < least - 1e-9:
-                break
-            begins = self.pointer[terms, block]
-            lengths = self.pointer[terms, block + 1] - begins
-            postings = np.repeat(begins - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-            scores = np.bincount(self.example[postings] - block * BLOCK,
-                                 np.repeat(weights, lengths) * self.weight[postings], BLOCK)
-            if skip // BLOCK == block:
-                scores[skip % BLOCK] = 0
-            hits = np.flatnonzero(scores > 0)
-            found = np.concatenate([found, hits + block * BLOCK])
-            cosines = np.concatenate([cosines, scores[hits]])
-            best = np.lexsort((found, -cosines.round(12)))[:NEIGHBOURS]
-            found, cosines = found[best], cosines[best]
-            least = cosines[-1] if len(found) == NEIGHBOURS else 0.0
-        return found, cosines
+        blocks = len(self.highest)
+        postings, lengths = ranges(self.begin[terms], self.begin[terms + 1])
+        cosines = np.bincount(self.example[postings], np.repeat(weights, lengths) * self.weight[postings],
+                              blocks * BLOCK).astype(float).reshape(blocks, BLOCK)
+        columns = self.column[terms]
+        weights, columns = weights[columns >= 0].astype(np.float32), columns[columns >= 0]
+        # The highest cosine that any example of a block can reach.
+        reach = cosines.max(axis=1, initial=0) + self.highest[:, columns] @ weights + 1e-5
+        order, least = np.argsort(-reach, kind="stable"), 0.0
+        done = order[:0]
+        for now in (order[:2], order[2:]):  # the most likely blocks first, so that others can be skipped
+            now = now[reach[now] >= least]
+            cosines[now] += weights @ self.common[now[:, None], columns]
+            if skip // BLOCK in now:
+                cosines[skip // BLOCK, skip % BLOCK] = 0
+            done = np.append(done, now)
+            if len(done):
+                least = np.partition(cosines[done].ravel(), -NEIGHBOURS)[-NEIGHBOURS]
+        found = (done[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        found = found[cosines.ravel()[found] >= max(least - 1e-9, 1e-12)]
+        scores = cosines.ravel()[found]
+        best = np.lexsort((found, -scores.round(7)))[:NEIGHBOURS]
+        return found[best], scores[best]
 
     def vote(self, found: np.ndarray, cosines: np.ndarray) -> float:
         """The neighbours' labels weighted by 1 / distance."""
@@ -131,32 +148,49 @@ def rising_shares(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np
 
 def build_index(ids: np.ndarray, labels: np.ndarray, words: list[np.ndarray], counts: list[np.ndarray],
                 terms: np.ndarray, idf: np.ndarray) -> ExampleIndex:
-    """Weigh and post the examples (in ascending id), then calibrate their votes."""
-    blocks = -(-len(ids) // BLOCK)
-    index = ExampleIndex(terms, idf, ids, labels, np.zeros((len(terms), blocks + 1), np.int64), np.zeros(0, np.int64),
-                         np.zeros(0), np.zeros((len(terms), blocks)), np.zeros(0), np.zeros(0), 0.0)
+    """Weigh and post the examples (in ascending id)."""
+    none, blocks = np.zeros(0, np.int64), -(-len(ids) // BLOCK)
+    index = ExampleIndex(terms, idf, ids, labels, np.zeros(len(terms) + 1, np.int64), none, np.zeros(0),
+                         np.full(len(terms), -1), np.zeros((blocks, 0, BLOCK), np.float32),
+                         np.zeros((blocks, 0), np.float32),
+                         *rising_shares(np.zeros(0), np.zeros(0)), 0.0)
     vectors = [index.vector(w, c) for w, c in zip(words, counts, strict=True)]
     if vectors and len(terms):
         term = np.concatenate([t for t, _ in vectors])
-        example = np.repeat(np.arange(len(ids)), [len(t) for t, _ in vectors])
-        order = np.lexsort((example, term))
-        index.example, index.weight = example[order], np.concatenate([w for _, w in vectors])[order]
-        cell = term[order] * (blocks + 1) + index.example // BLOCK
-        index.pointer = np.searchsorted(cell, np.arange(len(terms) * (blocks + 1))).reshape(len(terms), -1)
-        np.maximum.at(index.highest, (term[order], index.example // BLOCK), index.weight)
-    votes, known, bare = [], [], []
-    for number, (label, vector) in enumerate(zip(labels, vectors, strict=True)):
-        found, cosines = index.nearest(*vector, skip=number)
-        if len(found):
-            votes.append(index.vote(found, cosines))
-            known.append(label)
-        else:
-            bare.append(label)
-    index.votes, index.share = rising_shares(np.array(votes), np.array(known))
-    index.unmatched = (sum(bare) + 0.1) / (len(bare) + 1)
+        weight = np.concatenate([w for _, w in vectors]).astype(np.float32)
+        example = np.repeat(np.arange(len(ids), dtype=np.int32), [len(t) for t, _ in vectors])
+        often = np.sort(np.argsort(-np.bincount(term, minlength=len(terms)), kind="stable")[:COMMON])
+        index.column[often] = np.arange(len(often))
+        column = index.column[term]
+        index.common = np.zeros((blocks, len(often), BLOCK), np.float32)
+        one = example[column >= 0]
+        index.common[one // BLOCK, column[column >= 0], one % BLOCK] = weight[column >= 0]
+        index.highest = index.common.max(axis=2)
+        term, example, weight = term[column < 0], example[column < 0], weight[column < 0]
+        order = np.argsort(term, kind="stable")
+        index.example, index.weight = example[order], weight[order]
+        index.begin = np.append(0, np.cumsum(np.bincount(term, minlength=len(terms))))
     return index
 
 
+def calibrate(index: ExampleIndex, examples: DataFrame) -> ExampleIndex:
+    """Let every example be judged by the others, on the executors, and learn what the votes are worth."""
+    def judge(batches):
+        for batch in batches:
+            votes = []
+            for one, words, counts in zip(batch["doc_id"].to_pylist(), batch["words"], batch["counts"], strict=True):
+                vector = index.vector(words.values.to_numpy().view(np.uint64), counts.values.to_numpy())
+                found, cosines = index.nearest(*vector, skip=int(np.searchsorted(index.ids, one)))
+                votes.append(index.vote(found, cosines) if len(found) else None)
+            yield pa.RecordBatch.from_arrays([batch["label"], pa.array(votes, pa.float64())], ["label", "vote"])
+
+    judged = examples.select("doc_id", "label", "words", "counts").mapInArrow(judge, "label int, vote double").toPandas()
+    known = judged["vote"].notna()
+    votes, share = rising_shares(judged["vote"][known].to_numpy(), judged["label"][known].to_numpy())
+    return replace(index, votes=votes, share=share,
+                   unmatched=float((judged["label"][~known].sum() + 0.1) / ((~known).sum() + 1)))
+
+
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
     """Learn from at most ``max_examples`` labelled documents; word frequencies come from all documents."""
     def lists(batch, found):
@@ -190,14 +224,16 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples:
                 if len(terms) and len(hashes):
                     at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
                     seen[at[terms[at] == hashes]] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(terms))), pa.array(np.append(texts, seen))],
+        some = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(-1, some)), pa.array(np.append(texts, seen[some]))],
                                          ["term", "texts"])
 
     totals = (docs.select("text").mapInArrow(frequencies, "term bigint, texts bigint")
-              .groupBy("term").agg(F.sum("texts").alias("texts")).toArrow().sort_by("term"))
-    texts = totals["texts"].to_numpy() if len(totals) else np.zeros(len(terms) + 1)
+              .groupBy("term").agg(F.sum("texts").alias("texts")).toArrow())
+    texts = np.zeros(len(terms) + 1)
+    texts[totals["term"].to_numpy() + 1] = totals["texts"].to_numpy()
     idf = np.log((texts[0] + 2) / (texts[1:] + 1)) * (1 + evidence)
-    return build_index(table["doc_id"].to_numpy(), marks, words, counts, terms, idf)
+    return calibrate(build_index(table["doc_id"].to_numpy(), marks, words, counts, terms, idf), examples)
 
 
 def scorer(index: ExampleIndex):

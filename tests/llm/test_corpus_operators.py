@@ -153,6 +153,30 @@ def test_words_of_few_toxic_examples_count(spark):
     assert vile.neighbours and kind.neighbours and vile.score > 0.5 > kind.score
 
 
+def test_nearest_examples_match_plain_cosines():
+    # Word numbers stand for words; 0 to 9 are in most examples, and examples 7 and 8 are copies.
+    rng = np.random.default_rng(8)
+    words = [np.unique(np.append(rng.integers(0, 10, 6), rng.zipf(1.2, 40).clip(10, 5000))).astype(np.uint64)
+             for _ in range(700)]
+    words[8] = words[7]
+    words[9] = np.zeros(0, np.uint64)
+    counts = [rng.integers(1, 5, len(w)) for w in words]
+    counts[8] = counts[7]
+    terms = np.unique(np.concatenate(words))
+    idf = rng.uniform(0.1, 8, len(terms))
+    index = toxicity.build_index(np.arange(700), np.zeros(700), words, counts, terms, idf)
+    dense = np.zeros((700, len(terms)))
+    for row, w, c in zip(dense, words, counts, strict=True):
+        row[np.searchsorted(terms, w)] = (1 + np.log(c)) * idf[np.searchsorted(terms, w)]
+    dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-300)
+    cosines = dense @ dense.T
+    for one in range(700):
+        cosines[one, one] = 0
+        found, near = index.nearest(*index.vector(words[one], counts[one]), skip=one)
+        best = np.sort(cosines[one])[::-1][:toxicity.NEIGHBOURS]
+        assert np.abs(near - best[best > 0]).max(initial=0) < 1e-5 and np.abs(near - cosines[one, found]).max(initial=0) < 1e-5
+
+
 @pytest.mark.parametrize("query", [toxicity.document_toxicity, quality.document_quality])
 def test_classifiers_take_tables_without_rows_or_labels(spark, tmp_path, docs, query):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
