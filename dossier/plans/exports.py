@@ -6,10 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dossier.functions.common import fail
 from dossier.functions.numbers import is_amount_text
 from dossier.operators.position import join_null_safe
 from dossier.plans.calendar import fiscal_friday_gates, month_close_gate_days
 from dossier.plans.ledger import strip_trailers
+from dossier.sources.records import file_name, scan_records
 from dossier.tables import read_table
 
 RECON_POSITION = ("source_file", "row_no")
@@ -41,6 +43,26 @@ def export_archive_schedule_job(spark: SparkSession, base_dir: str) -> DataFrame
     return archive_schedule(*[read_table(spark, base_dir, t) for t in ("recon_export", "ledger_export", "fiscal_calendar")])
 
 
+def downloaded_export(spark: SparkSession, folder: str, columns: list[str], label: str) -> DataFrame:
+    """Read one export's CSV files: every record below the heading, with its place in its file.
+
+    ``cells`` holds the fields in the order of ``columns``, as text. A heading
+    that names other columns, or a record with too few or too many fields, stops
+    the job, so no value ever ends up in the wrong column.
+    """
+    heading = F.col("record_no") == 1
+    checked = (F.when(heading & (F.col("cells") != F.array(*[F.lit(c) for c in columns])),
+                      fail(f"unexpected columns in the {label} export", F.col("path")).cast("array<string>"))
+               .when(F.size("cells") != len(columns), fail(
+                   f"a record of the {label} export has too few or too many fields",
+                   F.concat_ws(", record ", "path", F.col("record_no") - 1)).cast("array<string>"))
+               .otherwise(F.col("cells")))
+    # The check has to see the headings too, so they are dropped after it.
+    records = scan_records(spark, folder).withColumn("cells", checked).filter(~heading | (F.size("cells") < 0))
+    return records.select(F.lit(label).alias("export"), file_name("path").alias("source_file"),
+                          (F.col("record_no") - 1).alias("row_no"), "cells")
+
+
 def pivot_conflicts(export: DataFrame, label: str, position=RECON_POSITION) -> DataFrame:
     """Rows whose pivot key and measure name occur more than once (NULLs equal).
 

@@ -59,21 +59,32 @@ def _sheet_path(zf: zipfile.ZipFile, sheet: str | int) -> str:
     return target.lstrip("/") if target.startswith("/") else "xl/" + target
 
 
+def _elements(zf: zipfile.ZipFile, path: str, tag: str):
+    """The elements of one kind, one at a time; each is forgotten once the next is asked for."""
+    parents = []
+    for event, element in ET.iterparse(zf.open(path), events=("start", "end")):
+        if event == "start":
+            parents.append(element)
+            continue
+        parents.pop()
+        if element.tag == tag:
+            yield element
+            parents[-1].clear()
+
+
 def read_rows(content: bytes, sheet: str | int = 0):
     """Yield ``(row_no, cells)`` for every row of the sheet; ``cells`` is a list of text or None."""
     zf = zipfile.ZipFile(io.BytesIO(content))
     names = set(zf.namelist())
     shared = []
     if "xl/sharedStrings.xml" in names:
-        shared = [_text(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iter(f"{_M}si")]
+        shared = [_text(si) for si in _elements(zf, "xl/sharedStrings.xml", f"{_M}si")]
     wb = ET.fromstring(zf.read("xl/workbook.xml"))
     pr = wb.find(f"{_M}workbookPr")
     epoch = _dt.datetime(1904, 1, 1) if pr is not None and pr.get("date1904") in ("1", "true") \
         else _dt.datetime(1899, 12, 30)
     dated = _date_styles(zf)
-    for _, row in ET.iterparse(zf.open(_sheet_path(zf, sheet)), events=("end",)):
-        if row.tag != f"{_M}row":
-            continue
+    for row in _elements(zf, _sheet_path(zf, sheet), f"{_M}row"):
         cells = {}
         for c in row.iter(f"{_M}c"):
             kind, style = c.get("t"), int(c.get("s", "0"))
@@ -98,4 +109,3 @@ def read_rows(content: bytes, sheet: str | int = 0):
         row_no = int(row.get("r"))
         width = max(cells) + 1 if cells else 0
         yield row_no, ([cells.get(i) for i in range(width)] if cells else None)
-        row.clear()

@@ -13,7 +13,8 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int |
     reader = spark.readStream.schema(table_schema(spark, base_dir, name))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(f"{base_dir}/{name}*.parquet")
+    # File streams take folders or patterns; this one matches no other table.
+    return reader.parquet(f"{base_dir}/{name}.parque[t]")
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files: int | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ ARCHIVE_SCHEMA = "file_name string, source string, target string, batch_id long,
 def latest_attempts(df: DataFrame) -> DataFrame:
     """Rows of the latest attempt of each batch (each attempt's write is atomic)."""
     last = df.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return df.join(F.broadcast(last), ["batch_id", "attempt"], "left_semi")
+    return df.join(last, ["batch_id", "attempt"], "left_semi")
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
