@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from dossier.session import checkpoint_root
 
+SLICE_ROWS = 50_000   # positions of one group that a task numbers
+TIES = 64             # groups over which rows with equal sort keys are dealt
+
 
 def trailer_rows(df: DataFrame, n: int, file_col: str = "source_file", pos_col: str = "row_no") -> DataFrame:
     """The ``n`` rows with the highest position in each file, as ``(file, position)``.
@@ -50,35 +53,54 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner")
     return lk.join(rk, "_nk", how).drop("_nk")
 
 
-def number_rows(df: DataFrame, order: list[Column], by: list[str] | None = None,
-                name: str = "position") -> DataFrame:
-    """Number rows from 1 within each ``by`` group in ``order``, as column ``name``.
+def number_by_position(df: DataFrame, by: str, pos: str, name: str = "position") -> DataFrame:
+    """Number the rows of each ``by`` group from 1 in the order of ``pos``, a whole number, as column ``name``.
+
+    Positions are cut into slices, so a large group spreads over many tasks: one
+    small count per slice says how many rows come before it. Nothing runs or is
+    stored ahead of the query itself.
+    """
+    sliced = df.withColumn("_slice", F.floor(F.col(pos) / SLICE_ROWS))
+    before = Window.partitionBy(by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    counts = sliced.groupBy(by, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(by, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(by, "_slice").orderBy(pos)
+    joined = join_null_safe(sliced, offsets, [by, "_slice"])
+    return joined.select(*df.columns, (F.col("_before") + F.row_number().over(within)).alias(name))
+
 
-    A window partitioned by the group would give a hot group (one manager, one
-    file) to a single task. Instead the rows are range-partitioned on the group
-    and the order together, so a hot group spreads over many tasks; each task
-    numbers its slice, and a per-(task, group) count table turns local numbers
-    into positions. The sorted slices are checkpointed so the counts and the rows
-    come from the same materialisation, also after a lost executor.
+def number_rows(df: DataFrame, order: list[str], by: list[str] | None = None, name: str = "position") -> DataFrame:
+    """Number rows from 1 within each ``by`` group in ``order``, as column ``name``.
 
-    ``order`` should be total (end with unique columns) for a repeatable result.
+    ``order`` names columns, with a leading ``-`` for descending; NULLs come
+    last either way, and tied rows in any order. A window partitioned by the
+    group would give a hot group (one manager, one file) to a single task.
+    Instead the sort keys alone are counted, range-partitioned and stored; running
+    sums over those counts tell where each key's rows begin. Then the whole
+    rows are shuffled once, by key, and numbered from there. Rows with equal
+    keys are dealt over ``TIES`` such groups by a hash of the whole row.
     """
-    clash = sorted(set(df.columns) & {"_slice", "_seq", "_first", "_n", "_offset", "_nk"})
+    by, names = list(by or []), [c.removeprefix("-") for c in order]
+    clash = sorted(set(df.columns) & {"_hash", "_key", "_slice", "_seq", "_n", "_start", "_before", "_nk"})
     if clash:
         raise ValueError(f"number_rows uses these column names itself; rename them first: {clash}")
-    by = list(by or [])
-    keys = [F.col(c).asc_nulls_last() for c in by] + list(order)
     checkpoint_root(df.sparkSession)
-    ranged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-              .withColumn("_slice", F.spark_partition_id())
-              .withColumn("_seq", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
-    counts = ranged.groupBy("_slice", *by).agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
-    before = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = join_null_safe(ranged, offsets, ["_slice", *by], "inner")
-    pos = F.col("_offset") + F.col("_seq") - F.col("_first") + 1
-    return joined.select(*df.columns, pos.alias(name))
+    tagged = df.withColumn("_hash", F.xxhash64(*df.columns))
+    tagged = tagged.withColumn("_key", F.struct(*dict.fromkeys([*by, *names]), F.pmod("_hash", F.lit(TIES)).alias("_tie")))
+    sort = [F.col(f"_key.{c}").asc_nulls_last() for c in by]
+    sort += [F.col(f"_key.{n}").desc_nulls_last() if c[0] == "-" else F.col(f"_key.{n}").asc_nulls_last()
+             for c, n in zip(order, names, strict=True)] + [F.col("_key._tie")]
+    keys = (tagged.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).repartitionByRange(*sort).sortWithinPartitions(*sort)
+            .select("_key", "_n", *[F.col(f"_key.{c}").alias(c) for c in by], F.spark_partition_id().alias("_slice"),
+                    F.monotonically_increasing_id().alias("_seq")).checkpoint())
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = keys.groupBy("_slice", *by).agg(F.sum("_n").alias("_n"))
+    slices = slices.select("_slice", *by, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*by, "_slice").orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
+    starts = keys.withColumn("_start", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    starts = join_null_safe(starts, slices, ["_slice", *by]).select("_key", (F.col("_start") + F.col("_before")).alias("_start"))
+    place = F.col("_start") + F.row_number().over(Window.partitionBy("_key").orderBy("_hash"))
+    return tagged.join(starts, "_key").select(*df.columns, place.alias(name))
 
 
 def first_in_order(df: DataFrame, by: list[str], value: str, order: list[str], name: str | None = None) -> DataFrame:

@@ -55,7 +55,7 @@ def workbook_names(cal: DataFrame, run_time: str = "06:00:00") -> DataFrame:
 
 
 def _ordered(df: DataFrame, keys: list[str]) -> DataFrame:
-    return number_rows(df, [F.col(k).asc_nulls_last() for k in keys], name="_position")
+    return number_rows(df, keys, name="_position")
 
 
 def timecard_workbooks(cards: DataFrame) -> DataFrame:

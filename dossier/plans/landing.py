@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dossier.functions.text import file_key, replace_extension, scrub_controls
 from dossier.operators.html import html_list
-from dossier.operators.position import number_rows
+from dossier.operators.position import number_by_position
 from dossier.sources.landing import files_in, list_landing, processed_names
 from dossier.tables import read_table
 
@@ -53,7 +53,7 @@ def csv_lines(landed: DataFrame, lookup: DataFrame, folder: str = INBOUND) -> Da
     kept = (rows.join(good, "file_name", "inner")
             .filter(F.col("row_no") >= F.col("header_row")).select("file_name", "row_no", "cells"))
     # Distributed numbering: a file's rows may spread over many tasks.
-    numbered = number_rows(kept, [F.col("row_no"), F.col("cells")], by=["file_name"], name="line_no")
+    numbered = number_by_position(kept, "file_name", "row_no", "line_no")
     return numbered.select(replace_extension(F.col("file_name"), ".csv").alias("csv_file"),
                            F.col("line_no").cast("bigint").alias("line_no"),
                            F.transform("cells", lambda c: scrub_controls(c)).alias("cells"))

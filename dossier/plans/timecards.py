@@ -45,9 +45,7 @@ def manager_sheet(timecards: DataFrame) -> DataFrame:
     """
     rows = data_rows(timecards).filter(F.col("recipient").isNotNull()).withColumnsRenamed(RENAMES)
     rows = rows.select("recipient", "source_file", "row_no", *SHEET_LAYOUT)
-    order = [F.col("task_category").desc_nulls_last(), F.col("itlt_l2").asc_nulls_last(),
-             F.col("itlt_l3").asc_nulls_last(), F.col("full_name").asc_nulls_last(),
-             F.col("source_file").asc(), F.col("row_no").asc()]
+    order = ["-task_category", "itlt_l2", "itlt_l3", "full_name", "source_file", "row_no"]
     numbered = number_rows(rows, order, by=["recipient"], name="position")
     return numbered.select("recipient", F.col("position").cast("int"), "source_file", "row_no", *SHEET_LAYOUT)
 
@@ -98,7 +96,7 @@ def page_manifest(timecards: DataFrame, dashboards=PACK_DASHBOARDS) -> DataFrame
     recipients = rows.select("recipient").distinct()
     subs = (rows.filter(F.col("itlt_l3").isNotNull())
             .groupBy("recipient", "itlt_l3").agg(F.min(F.struct("source_file", "row_no")).alias("_seen_at")))
-    ranked = number_rows(subs, [F.col("_seen_at"), F.col("itlt_l3")], by=["recipient"], name="_k")
+    ranked = number_rows(subs, ["_seen_at", "itlt_l3"], by=["recipient"], name="_k")
     n_subs = subs.groupBy("recipient").agg(F.count(F.lit(1)).alias("_n"))
     sub_pages = ranked.select("recipient", (F.col("_k") + 1).alias("page_no"),
                               F.lit("sub_manager").alias("section"), F.col("itlt_l3").alias("item"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from dossier.operators.position import drop_trailer, number_rows
+from dossier.operators.position import drop_trailer, number_by_position, number_rows
 
 
 def _skewed(spark, n=60_000):
@@ -15,7 +15,7 @@ def _skewed(spark, n=60_000):
 
 def test_numbering_of_a_hot_group_is_exact_and_spread(spark):
     df = _skewed(spark)
-    numbered = number_rows(df, [F.col("pos")], by=["grp"], name="position")
+    numbered = number_rows(df, ["pos"], by=["grp"], name="position")
     got = numbered.withColumn("_task", F.spark_partition_id()).cache()
     by_group = {}
     for r in df.collect():
@@ -27,7 +27,7 @@ def test_numbering_of_a_hot_group_is_exact_and_spread(spark):
     old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        slices = (number_rows(df, [F.col("pos")], by=["grp"], name="position")
+        slices = (number_rows(df, ["pos"], by=["grp"], name="position")
                   .filter(F.col("grp") == "hot").select(F.spark_partition_id().alias("p")).distinct().count())
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
@@ -51,3 +51,17 @@ def test_trailers_of_rows_filtered_before(spark):
                                   "source_file string, row_no long, year string")
     kept = drop_trailer(whole.filter("year = '2024'"), 3, whole=whole)
     assert sorted(r["row_no"] for r in kept.collect()) == [1, 2]
+
+
+def test_rows_with_equal_keys_are_spread_and_numbered_once(spark):
+    df = spark.range(20_000).select(F.lit("one").alias("a"), (F.col("id") % 3).alias("b"), "id").repartition(5)
+    df = df.withColumn("b", F.when(F.col("b") > 0, F.col("b")))
+    found = number_rows(df, ["a", "-b"]).select("position", "b").orderBy("position").collect()
+    assert [r.position for r in found] == list(range(1, 20_001))
+    assert [r.b for r in found] == sorted((r.b for r in found), key=lambda b: (b is None, -(b or 0)))
+
+
+def test_positions_of_a_hot_file(spark):
+    df = _skewed(spark, 180_000).filter("pos % 7 > 0")
+    found = number_by_position(df, "grp", "pos").toPandas().sort_values(["grp", "pos"])
+    assert (found.groupby("grp").cumcount() + 1 == found.position).all() and len(found) == df.count()
