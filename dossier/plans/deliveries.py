@@ -7,6 +7,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from dossier.session import scratch_path
 from dossier.sinks.archive import stamped_name
 from dossier.sinks.outbox import build_outbox
 from dossier.sinks.workbooks import SheetLayout, kinds_of, render, save_files, sheet_rows, workbook_markers
-from dossier.sources.files import decode_workbooks
+from dossier.sources.files import decode_workbooks, summarize_sheets
 from dossier.tables import read_table
 
 SENDER = "reports@example.com"
@@ -121,7 +123,7 @@ def reconciliation_workbook_rows(spark: SparkSession, export: DataFrame, cal: Da
     heading = F.col("row_no") == 1
     shown = F.transform("cells", lambda c, i: F.when(~heading & i.isin(dates), F.date_format(
         c.try_cast("timestamp_ntz"), "dd-MMMM-yyyy")).when(c != "", c))
-    rows = decode_workbooks(spark.read.parquet(path)).select(heading.alias("heading"), shown.alias("cells"))
+    rows = decode_workbooks(spark.read.parquet(path).filter("error is null")).select(heading.alias("heading"), shown.alias("cells"))
     # Every part of a split workbook repeats the heading.
     return rows.filter("heading").distinct().unionByName(rows.filter("NOT heading"))
 
@@ -136,6 +138,32 @@ def ledger_workbook(export: DataFrame, cal: DataFrame, as_of) -> DataFrame:
     return render(rows, {1: layout}).withColumn("report", F.lit("ledger_detail_report"))
 
 
+def delivered_sheets(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
+    """Every sheet of the day's expense, counterparty, ledger and timecard workbooks, as read back from the files.
+
+    ``recipient`` tells the timecard workbooks apart. A sheet that was split for
+    its length counts once. A report that fails has no workbook and no rows here.
+    """
+    found = []
+    for report, rendered in workbook_renderers(spark, base_dir, as_of).items():
+        if report == "reconciliation_report":
+            continue
+        path = scratch_path(spark, f"{report}-sheets")
+        try:
+            save_files(rendered(), path)
+        except (PySparkException, Py4JJavaError):
+            continue
+        recipient = F.col("key") if report == "timecard_burst" else F.lit(None).cast("string")
+        sheets = summarize_sheets(spark.read.parquet(path).filter("error is null"))
+        found.append(sheets.groupBy("key", "sheet").agg(
+            F.min_by("sheet_no", "part").alias("sheet_no"), F.min_by("headings", "part").alias("headings"),
+            F.sum("data_rows").alias("data_rows"))
+            .select(F.lit(report).alias("report"), recipient.alias("recipient"), "sheet_no", "headings", "data_rows"))
+    nothing = spark.createDataFrame(
+        [], "report string, recipient string, sheet_no int, headings array<string>, data_rows bigint")
+    return reduce(DataFrame.unionByName, found, nothing)
+
+
 def workbook_renderers(spark: SparkSession, base_dir: str, as_of=None) -> dict[str, Callable[[], DataFrame]]:
     """Per report, a function that renders its workbooks, so that one report can fail without the others."""
     def t(name):
@@ -157,7 +185,7 @@ def workbook_renderers(spark: SparkSession, base_dir: str, as_of=None) -> dict[s
 def report_workbooks(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Every report's workbooks for one run, rendered in parallel (metadata and content)."""
     out = reduce(DataFrame.unionByName, [render() for render in workbook_renderers(spark, base_dir, as_of).values()])
-    return out.select("report", "key", "part", "file_name", "sheets", "data_rows", "size_bytes", "sha256", "content")
+    return out.select("report", "key", "part", "file_name", "sheets", "data_rows", "size_bytes", "sha256", "content", "error")
 
 
 # ------------------------------------------------------------------ outbox
@@ -271,6 +299,12 @@ def _dated(messages: DataFrame, as_of) -> DataFrame:
     return messages.withColumn("message_id", F.sha2(F.concat_ws("|", F.lit(str(as_of)), "message_id"), 256))
 
 
+def workbook_notices(failed: DataFrame, as_of) -> DataFrame:
+    """One message to the operators per workbook of ``failed(report, file_name, error)``."""
+    subject = F.concat(F.lit("Action Required: Report Generation Failed - "), "file_name")
+    return _dated(build_outbox(failed, F.col("report"), "failure", SENDER, OPERATORS, subject, F.col("error")), as_of)
+
+
 def failure_notices(spark: SparkSession, failures: dict[str, str], as_of) -> DataFrame:
     """One message to the operators per failed step of a day's run, given as step and reason."""
     failed = spark.createDataFrame(list(failures.items()), "step string, reason string")
@@ -294,6 +328,11 @@ def reconciliation_workbook_job(spark: SparkSession, base_dir: str, as_of=reconc
                                         read_table(spark, base_dir, "fiscal_calendar"), as_of)
 
 
+def report_workbook_sheets_job(spark: SparkSession, base_dir: str, as_of=ledger.DEFAULT_AS_OF) -> DataFrame:
+    """The sheets that readers find in the workbooks of ``as_of``."""
+    return delivered_sheets(spark, base_dir, as_of)
+
+
 def report_workbook_render_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every report's workbooks, rendered in parallel."""
     return report_workbooks(spark, base_dir)

@@ -59,6 +59,12 @@ def _sheet_path(zf: zipfile.ZipFile, sheet: str | int) -> str:
     return target.lstrip("/") if target.startswith("/") else "xl/" + target
 
 
+def sheet_names(content: bytes) -> list[str]:
+    """The workbook's sheet names in order."""
+    workbook = ET.fromstring(zipfile.ZipFile(io.BytesIO(content)).read("xl/workbook.xml"))
+    return [sheet.get("name") for sheet in workbook.iter(f"{_M}sheet")]
+
+
 def _elements(zf: zipfile.ZipFile, path: str, tag: str):
     """The elements of one kind, one at a time; each is forgotten once the next is asked for."""
     parents = []
