@@ -58,24 +58,18 @@ def _lenient_text(c) -> Column:
 
 
 def lenient_number(c) -> Column:
-    """Spaces and commas removed, then a number (``1e3`` is 1000); anything else is NULL.
-
-    Plain decimals convert exactly; only text with an exponent goes through a double.
-    """
+    """Spaces and commas removed, then an exact number (``1e3`` is 1000); anything else is NULL."""
     text = _lenient_text(c)
-    plain = text.rlike(DECIMAL_TEXT)
-    sci = text.rlike(SCIENTIFIC_TEXT)
-    return (F.when(plain, text.try_cast(MONEY))
-            .when(sci, text.cast("double").cast("string").try_cast(MONEY)))
+    return F.when(text.rlike(SCIENTIFIC_TEXT), text.try_cast(MONEY))
 
 
 def lenient_int(c, missing: int = -1) -> Column:
     """NULL gives ``missing``; otherwise the lenient number truncated toward zero, or NULL."""
     col = as_column(c)
     text = _lenient_text(col)
-    # The digits before the point convert exactly; only an exponent needs a double.
+    # The digits before the point are the whole part, unless an exponent moves the point.
     digits = F.regexp_extract(text, "^[+-]?[0-9]*", 0)
-    whole = (F.when(~text.rlike(DECIMAL_TEXT), text.cast("double").try_cast("bigint"))
+    whole = (F.when(~text.rlike(DECIMAL_TEXT), text.try_cast("decimal(38,18)").try_cast("bigint"))
              .when(digits.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(digits.try_cast("bigint")))
     return (F.when(col.isNull(), F.lit(missing).cast("bigint"))
             .when(text.rlike(SCIENTIFIC_TEXT), whole))

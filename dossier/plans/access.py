@@ -88,6 +88,20 @@ def access_review(members: DataFrame, employees: DataFrame, roster: DataFrame, a
             .select("group_name", "group_admin", "member", "manager", "days", escalation("days").alias("action")))
 
 
+def unreviewed_memberships(members: DataFrame, employees: DataFrame, roster: DataFrame, as_of) -> DataFrame:
+    """Watched memberships that reach no administrator, and the first reason why.
+
+    Together with the review's rows that have administrators they are all watched memberships.
+    """
+    emp = employees.select("employee_num", "supervisor_num", F.lit(True).alias("_known"))
+    sup = employees.select(F.col("employee_num").alias("supervisor_num"), F.lit(True).alias("_supervised"))
+    rows = (watched_memberships(members, as_of).join(emp, "employee_num", "left").join(sup, "supervisor_num", "left")
+            .join(group_admin_lists(roster), "group_name", "left"))
+    reason = (F.when(F.col("_known").isNull(), "unknown employee").when(F.col("_supervised").isNull(), "no supervisor")
+              .when(F.col("group_admin").isNull(), "no administrator"))
+    return rows.select("group_name", "employee_num", "days", reason.alias("reason")).filter("reason IS NOT NULL")
+
+
 def review_digests(review: DataFrame) -> DataFrame:
     """One digest per group with flagged members, addressed to its administrators.
 
@@ -171,6 +185,12 @@ def group_admin_lists_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return group_admin_lists(read_table(spark, base_dir, "group_roster"))
 
 
+def unreviewed_memberships_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The watched memberships that nobody is asked about on ``as_of``."""
+    return unreviewed_memberships(*[read_table(spark, base_dir, t) for t in ("group_members", "employees", "group_roster")],
+                                  as_of)
+
+
 def access_review_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The daily privileged-access review."""
     return access_review(*_tables(spark, base_dir), as_of)
@@ -251,3 +271,14 @@ SELECT group_name, max(group_admin) AS recipients, max(group_admin) IS NOT NULL
        '{DIGEST_SUBJECT}' || group_name AS subject
 FROM r GROUP BY group_name
 """
+
+UNREVIEWED_MEMBERSHIPS_SQL = """
+WITH w AS (SELECT group_name, employee_num, days FROM (__WATCHED__)),
+a AS (SELECT group_name FROM group_roster WHERE is_admin = 'true'),
+r AS (SELECT w.*, CASE
+    WHEN w.employee_num IS NULL OR w.employee_num NOT IN (SELECT employee_num FROM employees) THEN 'unknown employee'
+    WHEN NOT EXISTS (SELECT 1 FROM employees e JOIN employees s ON e.supervisor_num = s.employee_num
+                     WHERE e.employee_num = w.employee_num) THEN 'no supervisor'
+    WHEN w.group_name NOT IN (SELECT group_name FROM a) THEN 'no administrator' END AS reason FROM w)
+SELECT * FROM r WHERE reason IS NOT NULL
+""".replace("__WATCHED__", WATCHED_MEMBERSHIPS_SQL)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dossier.functions.common import to_pydate
 from dossier.functions.text import letters_only
 from dossier.operators.position import number_rows
-from dossier.plans import access, calendar, counterparty, expense, landing, ledger, notices, reconciliation
+from dossier.plans import access, calendar, counterparty, expense, faults, landing, ledger, notices, reconciliation
 from dossier.plans import subscriptions, timecards
 from dossier.session import scratch_path
 from dossier.sinks.archive import stamped_name
@@ -198,7 +198,7 @@ def daily_outbox(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
     """Every message of one day's runs, as outbox rows.
 
     Reports whose gate is closed send nothing; a missing file or an
-    incomplete delivery becomes a failure notice to the operators; a group
+    incomplete delivery becomes a failure notice to the operators, one per fault; a group
     without administrators keeps its digest, marked undeliverable.
     """
     def t(name):
@@ -284,7 +284,13 @@ def daily_outbox(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
     msgs.append(build_outbox(lists, "landing_ingest", "summary", SENDER, OPERATORS,
                              F.concat(F.lit("Files of the "), F.col("run"), F.lit(" - part "), F.col("part_no")),
                              F.col("body_html")))
-    return _dated(reduce(DataFrame.unionByName, msgs), as_of)
+    # What didn't go out is reported fault by fault, so that no fault hides another.
+    sent = reduce(DataFrame.unionByName, msgs).filter("kind != 'failure'")
+    found = faults.faults_of(spark, base_dir, as_of)
+    return _dated(sent.unionByName(build_outbox(
+        found, F.col("job"), "failure", SENDER, OPERATORS,
+        F.concat(F.lit("Action Required: "), "problem", F.lit(" - "), "item"),
+        F.concat(F.initcap("problem"), F.lit(": "), "item"))), as_of)
 
 
 def preparer_messages(digests: DataFrame, as_of) -> DataFrame:

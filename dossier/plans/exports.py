@@ -3,19 +3,24 @@ a measure, amounts that will not parse, and fitted column widths."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dossier.functions.common import fail
+from dossier.functions.common import fail, to_pydate
 from dossier.functions.numbers import is_amount_text
 from dossier.operators.position import join_null_safe
 from dossier.plans.calendar import fiscal_friday_gates, month_close_gate_days
 from dossier.plans.ledger import strip_trailers
+from dossier.session import scratch_path
+from dossier.sinks.archive import FileArchive
 from dossier.sources.records import file_name, scan_records
 from dossier.tables import read_table
 
 RECON_POSITION = ("source_file", "row_no")
 LEDGER_POSITION = ("source_file", "row_no", "index")
+ARCHIVE_AS_OF = "2025-12-05"
 VALUE_COLUMNS = ("measure_names", "measure_values")
 
 
@@ -43,6 +48,27 @@ def export_archive_schedule_job(spark: SparkSession, base_dir: str) -> DataFrame
     return archive_schedule(*[read_table(spark, base_dir, t) for t in ("recon_export", "ledger_export", "fiscal_calendar")])
 
 
+def archive_exports(recon: DataFrame, ledger: DataFrame, calendar: DataFrame, as_of, path: str) -> dict[str, FileArchive]:
+    """Archive, below ``path``, the export files that no report after ``as_of`` reads; running it again changes nothing."""
+    schedule = archive_schedule(recon, ledger, calendar).filter(F.col("archive_on") <= F.lit(to_pydate(as_of)))
+    archives = {}
+    for label, table in (("recon", recon), ("ledger", ledger)):
+        archives[label] = FileArchive(table, f"{path}/{label}")
+        archives[label].move(schedule.filter(F.col("export") == label).select("source_file"))
+    return archives
+
+
+def export_archive_job(spark: SparkSession, base_dir: str, as_of=ARCHIVE_AS_OF, path: str | None = None) -> DataFrame:
+    """Where every export file is after the archive run of ``as_of``, with its rows as read back from there."""
+    tables = [read_table(spark, base_dir, t) for t in ("recon_export", "ledger_export", "fiscal_calendar")]
+    places = []
+    for label, archive in archive_exports(*tables, as_of, path or scratch_path(spark, "export-archive")).items():
+        for place, rows in (("archive", archive.archived()), ("live", archive.live())):
+            places.append(rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(label).alias("export"), "source_file", F.lit(place).alias("place"), "rows"))
+    return reduce(DataFrame.unionByName, places)
+
+
 def downloaded_export(spark: SparkSession, folder: str, columns: list[str], label: str) -> DataFrame:
     """Read one export's CSV files: every record below the heading, with its place in its file.
 
