@@ -26,6 +26,8 @@ AXES = 3             # hashes per bucket
 TABLES = 12
 PROBES = AXES + 1
 BLOCK = 1024         # bucket members that one task compares at a time
+SMALL = 24           # jobs of up to this many vectors are compared many at a time
+PAIRS = 50_000       # pairs whose buckets are looked up together
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -85,59 +87,84 @@ def hash_vectors(width: int):
     return run
 
 
-def local_links(bucket: int, block: np.ndarray, unit: np.ndarray, keys: np.ndarray, least: float) \
-        -> tuple[np.ndarray, np.ndarray]:
-    """Positions of linked pairs whose first common bucket is this one.
-
-    ``block`` tells the one or two blocks apart; with two, pairs inside a block belong to other tasks.
-    """
-    close = np.triu(unit @ unit.T >= least, 1)
-    if block.min(initial=0) != block.max(initial=0):
-        close &= block[:, None] != block
-    a, b = np.nonzero(close)
+def met_before(bucket: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether two vectors with bucket keys ``a`` and ``b`` share an earlier bucket than ``bucket``, pair by pair."""
+    earlier = np.zeros(len(bucket), bool)
+    open_ = np.arange(len(bucket))
     for table in range(TABLES):
-        shared = np.full(len(a), np.iinfo(np.int64).max)
+        shared = np.full(len(open_), np.iinfo(np.int64).max)
         for i in range(PROBES):
             for j in range(PROBES):
-                key = keys[a, table, i]
-                shared = np.where(key == keys[b, table, j], np.minimum(shared, key), shared)
-        earlier = shared < bucket
-        a, b = a[~earlier], b[~earlier]
-        if not len(a) or (shared == bucket).any():
+                key = a[open_, table, i]
+                shared = np.where(key == b[open_, table, j], np.minimum(shared, key), shared)
+        earlier[open_] = shared < bucket[open_]
+        open_ = open_[shared > bucket[open_]]
+        if not len(open_):
             break
-    return a, b
+    return earlier
+
+
+def close_pairs(jobs: np.ndarray, unit: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs of rows of the same job whose cosine is ``least`` or more; rows come sorted by job.
+
+    Jobs of a few rows are compared all at once, each row with the next, the next but one and so on.
+    """
+    starts = np.flatnonzero(np.append(True, jobs[1:] != jobs[:-1]))
+    ends = np.append(starts[1:], len(jobs))
+    large = ends - starts > SMALL
+    small, found = np.repeat(~large, ends - starts), []
+    for step in range(1, min(SMALL, len(jobs))):
+        a = np.flatnonzero((jobs[step:] == jobs[:-step]) & small[step:])
+        found.append(np.stack([a, a + step])[:, np.einsum("ij,ij->i", unit[a], unit[a + step]) >= least])
+    for start, end in zip(starts[large], ends[large], strict=True):
+        rows = unit[start:end]
+        found.append(start + np.stack(np.nonzero(np.triu(rows @ rows.T >= least, 1))))
+    pairs = np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1)
+    return pairs[0], pairs[1]
 
 
 def compare(least: float):
     """``(class, hub, links)``: per job, each linked class, the smallest class it is tied to, and its linked vectors."""
-    def links(job: list[tuple]) -> pa.RecordBatch:
-        _, bucket, blocks, classes, copies, keys, vectors = map(list, zip(*job, strict=True))
-        ids, weights = np.array(classes), np.array(copies)
-        a, b = local_links(bucket[0], np.array(blocks), to_matrix(pa.array(vectors)),
-                           np.array(keys).reshape(len(ids), TABLES, PROBES), least)
-        counts = np.bincount(a, weights[b], len(ids)) + np.bincount(b, weights[a], len(ids))
+    def links(rows: pa.Table) -> pa.RecordBatch:
+        jobs, bucket, block, ids, copies = (rows[c].to_numpy() for c in ("job", "bucket", "block", "class", "copies"))
+        a, b = close_pairs(jobs, to_matrix(rows["embedding"].combine_chunks()), least)
+        # With two blocks in a job, pairs inside a block belong to other jobs.
+        starts = np.flatnonzero(np.append(True, jobs[1:] != jobs[:-1]))
+        mixed = np.minimum.reduceat(block, starts) != np.maximum.reduceat(block, starts)
+        mixed = np.repeat(mixed, np.diff(np.append(starts, len(jobs))))
+        keep = ~mixed[a] | (block[a] != block[b])
+        a, b = a[keep], b[keep]
+        keys = rows["keys"].combine_chunks().flatten().to_numpy().reshape(len(ids), TABLES, PROBES)
+        first = np.concatenate([np.zeros(0, bool), *[
+            ~met_before(bucket[a[n:n + PAIRS]], keys[a[n:n + PAIRS]], keys[b[n:n + PAIRS]]) for n in range(0, len(a), PAIRS)]])
+        a, b = a[first], b[first]
         hub, before = ids.copy(), None
         while before is None or (hub != before).any():
             before = hub.copy()
             lower = np.minimum(hub[a], hub[b])
             np.minimum.at(hub, a, lower)
             np.minimum.at(hub, b, lower)
+        counts = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
         linked = counts > 0
         return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(hub[linked]),
                                            pa.array(counts[linked].astype(np.int64))], ["class", "hub", "links"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        job: list[tuple] = []
+        held: list[pa.RecordBatch] = []   # rows of the last job, which may go on in the next batch
         for batch in batches:
-            for row in zip(*(batch[c].to_pylist() for c in
-                             ("job", "bucket", "block", "class", "copies", "keys", "embedding")), strict=True):
-                if job and row[0] != job[0][0]:
-                    if len(job) > 1:
-                        yield links(job)
-                    job = []
-                job.append(row)
-        if len(job) > 1:
-            yield links(job)
+            if not batch.num_rows:
+                continue
+            jobs = batch["job"].to_numpy()
+            last = int(np.flatnonzero(np.append(True, jobs[1:] != jobs[:-1]))[-1])
+            if held and held[0]["job"][0].as_py() != jobs[0]:
+                yield links(pa.Table.from_batches(held))
+                held = []
+            if last:
+                yield links(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            yield links(pa.Table.from_batches(held))
     return run
 
 

@@ -123,3 +123,23 @@ def test_near_duplicate_vectors_match_all_pairs(spark):
     links = (cosine >= 0.9).sum(1) - 1
     assert found == {i: (links[i], want[i], want[i] == i) for i in ids} | {i: (0, i, True) for i, _ in odd}
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_tied_only_through_a_later_one(spark):
+    # 2 and 3 are both near 9, but not near each other; the other vectors stand apart.
+    angles = {2: 0.0, 9: 0.4, 3: 0.8, 5: 3.0}
+    rows = [(i, [float(np.cos(t)), float(np.sin(t))]) for i, t in angles.items()]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {2: (1, 2), 9: (2, 2), 3: (1, 2), 5: (0, 5)}
+
+
+@pytest.mark.parametrize("width", [64, 300])
+def test_near_vectors_are_found(spark, width):
+    rng = np.random.default_rng(9)
+    base = rng.standard_normal((300, width))
+    near = base / np.linalg.norm(base, axis=1, keepdims=True) + rng.standard_normal((300, width)) * 0.4 / np.sqrt(width)
+    rows = np.vstack([base / np.linalg.norm(base, axis=1, keepdims=True), near])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    want = (np.triu(unit @ unit.T >= 0.9, 1)).sum()
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    assert near_duplicate_vectors(table).agg({"n_links": "sum"}).first()[0] / 2 >= 0.9 * want > 100
