@@ -10,10 +10,11 @@ calibrated on the examples themselves, each scored without its own vote.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from dossier.session import scratch_path
 MAX_EXAMPLES = 10_000
 NEIGHBOURS = 15
 BLOCK = 64
-COMMON = 1024         # words with a column of weights instead of a list
+COMMON = 512          # words with a column of weights instead of a list
 RESULT = "struct<score: double, neighbours: array<bigint>>"
 
 
@@ -79,9 +80,6 @@ class ExampleIndex:
     column: np.ndarray     # per term: its column among the common words, or -1
     common: np.ndarray     # [block, column, example]: weights
     highest: np.ndarray    # [block, column]
-    votes: np.ndarray      # calibration: rising votes ...
-    share: np.ndarray      # ... and the share of label 1 there
-    unmatched: float       # share of label 1 among examples without any indexed word
 
     def vector(self, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Indexed terms of a text and their weights, of length 1."""
@@ -123,13 +121,24 @@ class ExampleIndex:
         weights = 1 / (1.05 - np.minimum(cosines, 1))
         return float(weights @ self.labels[found] / weights.sum())
 
+
+@dataclass
+class ToxicityModel:
+    """The examples, sent to each executor once, and what their votes are worth."""
+
+    examples: Broadcast    # an ExampleIndex
+    votes: np.ndarray      # rising votes ...
+    share: np.ndarray      # ... and the share of label 1 there
+    unmatched: float       # share of label 1 among examples without any indexed word
+
     def score(self, hashes: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray]:
         """The calibrated score of a text and its nearest examples' ids."""
-        found, cosines = self.nearest(*self.vector(hashes, counts))
+        index = self.examples.value
+        found, cosines = index.nearest(*index.vector(hashes, counts))
         if not len(found):
             return self.unmatched, found
-        vote = self.vote(found, cosines)
-        return 0.98 * float(np.interp(vote, self.votes, self.share)) + 0.02 * vote, self.ids[found]
+        vote = index.vote(found, cosines)
+        return 0.98 * float(np.interp(vote, self.votes, self.share)) + 0.02 * vote, index.ids[found]
 
 
 def rising_shares(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,10 +159,9 @@ def build_index(ids: np.ndarray, labels: np.ndarray, words: list[np.ndarray], co
                 terms: np.ndarray, idf: np.ndarray) -> ExampleIndex:
     """Weigh and post the examples (in ascending id)."""
     none, blocks = np.zeros(0, np.int64), -(-len(ids) // BLOCK)
-    index = ExampleIndex(terms, idf, ids, labels, np.zeros(len(terms) + 1, np.int64), none, np.zeros(0),
-                         np.full(len(terms), -1), np.zeros((blocks, 0, BLOCK), np.float32),
-                         np.zeros((blocks, 0), np.float32),
-                         *rising_shares(np.zeros(0), np.zeros(0)), 0.0)
+    index = ExampleIndex(terms, idf, ids, labels, np.zeros(len(terms) + 1, np.int32), none, np.zeros(0),
+                         np.full(len(terms), -1, np.int16), np.zeros((blocks, 0, BLOCK), np.float32),
+                         np.zeros((blocks, 0), np.float32))
     vectors = [index.vector(w, c) for w, c in zip(words, counts, strict=True)]
     if vectors and len(terms):
         term = np.concatenate([t for t, _ in vectors])
@@ -169,13 +177,14 @@ def build_index(ids: np.ndarray, labels: np.ndarray, words: list[np.ndarray], co
         term, example, weight = term[column < 0], example[column < 0], weight[column < 0]
         order = np.argsort(term, kind="stable")
         index.example, index.weight = example[order], weight[order]
-        index.begin = np.append(0, np.cumsum(np.bincount(term, minlength=len(terms))))
+        index.begin = np.append(0, np.cumsum(np.bincount(term, minlength=len(terms)))).astype(np.int32)
     return index
 
 
-def calibrate(index: ExampleIndex, examples: DataFrame) -> ExampleIndex:
+def calibrate(shared: Broadcast, examples: DataFrame) -> ToxicityModel:
     """Let every example be judged by the others, on the executors, and learn what the votes are worth."""
     def judge(batches):
+        index = shared.value
         for batch in batches:
             votes = []
             for one, words, counts in zip(batch["doc_id"].to_pylist(), batch["words"], batch["counts"], strict=True):
@@ -187,11 +196,10 @@ def calibrate(index: ExampleIndex, examples: DataFrame) -> ExampleIndex:
     judged = examples.select("doc_id", "label", "words", "counts").mapInArrow(judge, "label int, vote double").toPandas()
     known = judged["vote"].notna()
     votes, share = rising_shares(judged["vote"][known].to_numpy(), judged["label"][known].to_numpy())
-    return replace(index, votes=votes, share=share,
-                   unmatched=float((judged["label"][~known].sum() + 0.1) / ((~known).sum() + 1)))
+    return ToxicityModel(shared, votes, share, float((judged["label"][~known].sum() + 0.1) / ((~known).sum() + 1)))
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
+def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn from at most ``max_examples`` labelled documents; word frequencies come from all documents."""
     def lists(batch, found):
         return pa.RecordBatch.from_arrays(
@@ -233,27 +241,28 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples:
     texts = np.zeros(len(terms) + 1)
     texts[totals["term"].to_numpy() + 1] = totals["texts"].to_numpy()
     idf = np.log((texts[0] + 2) / (texts[1:] + 1)) * (1 + evidence)
-    return calibrate(build_index(table["doc_id"].to_numpy(), marks, words, counts, terms, idf), examples)
+    index = build_index(table["doc_id"].to_numpy(), marks, words, counts, terms, idf)
+    return calibrate(spark.sparkContext.broadcast(index), examples)
 
 
-def scorer(index: ExampleIndex):
+def scorer(model: ToxicityModel):
     """A column function: text to ``(score, neighbours)``."""
     @F.arrow_udf(RESULT)
     def score(texts: pa.Array) -> pa.Array:
-        found = [index.score(*pair) for pair in word_counts(texts)]
+        found = [model.score(*pair) for pair in word_counts(texts)]
         return pa.StructArray.from_arrays(
             [pa.array([s for s, _ in found], pa.float64()), pa.array([n for _, n in found], pa.list_(pa.int64()))],
             ["score", "neighbours"])
     return score.asNondeterministic()  # else a filter on the score would compute it again
 
 
-def toxicity_scores(docs: DataFrame, index: ExampleIndex, text: str | Column = "text") -> DataFrame:
+def toxicity_scores(docs: DataFrame, model: ToxicityModel, text: str | Column = "text") -> DataFrame:
     """``docs`` with a column ``toxicity``: score from 0 to 1 and the ids of the examples that speak for it.
 
     Null and empty texts, and texts without any word of the examples, get the share of
     toxic examples among such texts. A column named ``toxicity`` is replaced.
     """
-    return docs.withColumn("toxicity", scorer(index)(text))
+    return docs.withColumn("toxicity", scorer(model)(text))
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
