@@ -78,7 +78,7 @@ class ExampleIndex:
     example: np.ndarray    # postings: example number
     weight: np.ndarray     # postings: normalised TF-IDF weight
     column: np.ndarray     # per term: its column among the common words, or -1
-    common: np.ndarray     # [block, column, example]: weights
+    common: np.ndarray     # [column, example]: weights
     highest: np.ndarray    # [block, column]
 
     def vector(self, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,25 +95,29 @@ class ExampleIndex:
         blocks = len(self.highest)
         postings, lengths = ranges(self.begin[terms], self.begin[terms + 1])
         cosines = np.bincount(self.example[postings], np.repeat(weights, lengths) * self.weight[postings],
-                              blocks * BLOCK).astype(float).reshape(blocks, BLOCK)
+                              blocks * BLOCK).astype(np.float32)
         columns = self.column[terms]
-        weights, columns = weights[columns >= 0].astype(np.float32), columns[columns >= 0]
+        weights, columns, rare = weights[columns >= 0].astype(np.float32), columns[columns >= 0], cosines.copy()
         # The highest cosine that any example of a block can reach.
-        reach = cosines.max(axis=1, initial=0) + self.highest[:, columns] @ weights + 1e-5
-        order, least = np.argsort(-reach, kind="stable"), 0.0
-        done = order[:0]
+        reach = cosines.reshape(blocks, BLOCK).max(axis=1, initial=0) + self.highest[:, columns] @ weights + 1e-5
+        order, least, done = np.argsort(-reach, kind="stable"), 0.0, np.zeros(0, np.int64)
         for now in (order[:2], order[2:]):  # the most likely blocks first, so that others can be skipped
             now = now[reach[now] >= least]
-            cosines[now] += weights @ self.common[now[:, None], columns]
-            if skip // BLOCK in now:
-                cosines[skip // BLOCK, skip % BLOCK] = 0
-            done = np.append(done, now)
+            found = (now[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+            if 4 * len(now) < blocks:
+                cosines[found] += weights @ self.common[columns[:, None], found]
+                done = np.append(done, found)
+            else:  # adding whole columns is faster than picking many blocks from them
+                cosines[done] = rare[done]
+                cosines += weights @ self.common[columns]
+                done = np.arange(len(cosines))
+            if skip >= 0:
+                cosines[skip] = 0
             if len(done):
-                least = np.partition(cosines[done].ravel(), -NEIGHBOURS)[-NEIGHBOURS]
-        found = (done[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-        found = found[cosines.ravel()[found] >= max(least - 1e-9, 1e-12)]
-        scores = cosines.ravel()[found]
-        best = np.lexsort((found, -scores.round(7)))[:NEIGHBOURS]
+                least = np.partition(cosines[done], -NEIGHBOURS)[-NEIGHBOURS]
+        found = done[cosines[done] >= max(least - 1e-6, 1e-9)]
+        scores = cosines[found].astype(float)
+        best = np.lexsort((found, -scores.round(6)))[:NEIGHBOURS]
         return found[best], scores[best]
 
     def vote(self, found: np.ndarray, cosines: np.ndarray) -> float:
@@ -160,7 +164,7 @@ def build_index(ids: np.ndarray, labels: np.ndarray, words: list[np.ndarray], co
     """Weigh and post the examples (in ascending id)."""
     none, blocks = np.zeros(0, np.int64), -(-len(ids) // BLOCK)
     index = ExampleIndex(terms, idf, ids, labels, np.zeros(len(terms) + 1, np.int32), none, np.zeros(0),
-                         np.full(len(terms), -1, np.int16), np.zeros((blocks, 0, BLOCK), np.float32),
+                         np.full(len(terms), -1, np.int16), np.zeros((0, blocks * BLOCK), np.float32),
                          np.zeros((blocks, 0), np.float32))
     vectors = [index.vector(w, c) for w, c in zip(words, counts, strict=True)]
     if vectors and len(terms):
@@ -170,10 +174,9 @@ def build_index(ids: np.ndarray, labels: np.ndarray, words: list[np.ndarray], co
         often = np.sort(np.argsort(-np.bincount(term, minlength=len(terms)), kind="stable")[:COMMON])
         index.column[often] = np.arange(len(often))
         column = index.column[term]
-        index.common = np.zeros((blocks, len(often), BLOCK), np.float32)
-        one = example[column >= 0]
-        index.common[one // BLOCK, column[column >= 0], one % BLOCK] = weight[column >= 0]
-        index.highest = index.common.max(axis=2)
+        index.common = np.zeros((len(often), blocks * BLOCK), np.float32)
+        index.common[column[column >= 0], example[column >= 0]] = weight[column >= 0]
+        index.highest = np.ascontiguousarray(index.common.reshape(len(often), blocks, BLOCK).max(axis=2).T)
         term, example, weight = term[column < 0], example[column < 0], weight[column < 0]
         order = np.argsort(term, kind="stable")
         index.example, index.weight = example[order], weight[order]
