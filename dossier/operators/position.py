@@ -69,7 +69,8 @@ def number_by_position(df: DataFrame, by: str, pos: str, name: str = "position")
     return joined.select(*df.columns, (F.col("_before") + F.row_number().over(within)).alias(name))
 
 
-def number_rows(df: DataFrame, order: list[str], by: list[str] | None = None, name: str = "position") -> DataFrame:
+def number_rows(df: DataFrame, order: list[str], by: list[str] | None = None, name: str = "position",
+                ties: list[str] | None = None) -> DataFrame:
     """Number rows from 1 within each ``by`` group in ``order``, as column ``name``.
 
     ``order`` names columns, with a leading ``-`` for descending; NULLs come
@@ -78,7 +79,9 @@ def number_rows(df: DataFrame, order: list[str], by: list[str] | None = None, na
     Instead the sort keys alone are counted, range-partitioned and stored; running
     sums over those counts tell where each key's rows begin. Then the whole
     rows are shuffled once, by key, and numbered from there. Rows with equal
-    keys are dealt over ``TIES`` such groups by a hash of the whole row.
+    keys are dealt over ``TIES`` such groups by a hash of the whole row. Where only
+    few rows are ever tied, ``ties`` can order them by further columns, which
+    then need not be stored.
     """
     by, names = list(by or []), [c.removeprefix("-") for c in order]
     clash = sorted(set(df.columns) & {"_hash", "_key", "_slice", "_seq", "_n", "_start", "_before", "_nk"})
@@ -86,7 +89,7 @@ def number_rows(df: DataFrame, order: list[str], by: list[str] | None = None, na
         raise ValueError(f"number_rows uses these column names itself; rename them first: {clash}")
     checkpoint_root(df.sparkSession)
     tagged = df.withColumn("_hash", F.xxhash64(*df.columns))
-    tagged = tagged.withColumn("_key", F.struct(*dict.fromkeys([*by, *names]), F.pmod("_hash", F.lit(TIES)).alias("_tie")))
+    tagged = tagged.withColumn("_key", F.struct(*dict.fromkeys([*by, *names]), (F.lit(0) if ties else F.pmod("_hash", F.lit(TIES))).alias("_tie")))
     sort = [F.col(f"_key.{c}").asc_nulls_last() for c in by]
     sort += [F.col(f"_key.{n}").desc_nulls_last() if c[0] == "-" else F.col(f"_key.{n}").asc_nulls_last()
              for c, n in zip(order, names, strict=True)] + [F.col("_key._tie")]
@@ -99,7 +102,7 @@ def number_rows(df: DataFrame, order: list[str], by: list[str] | None = None, na
     within = Window.partitionBy(*by, "_slice").orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
     starts = keys.withColumn("_start", F.coalesce(F.sum("_n").over(within), F.lit(0)))
     starts = join_null_safe(starts, slices, ["_slice", *by]).select("_key", (F.col("_start") + F.col("_before")).alias("_start"))
-    place = F.col("_start") + F.row_number().over(Window.partitionBy("_key").orderBy("_hash"))
+    place = F.col("_start") + F.row_number().over(Window.partitionBy("_key").orderBy(*(ties or ["_hash"])))
     return tagged.join(starts, "_key").select(*df.columns, place.alias(name))
 
 

@@ -45,8 +45,8 @@ def manager_sheet(timecards: DataFrame) -> DataFrame:
     """
     rows = data_rows(timecards).filter(F.col("recipient").isNotNull()).withColumnsRenamed(RENAMES)
     rows = rows.select("recipient", "source_file", "row_no", *SHEET_LAYOUT)
-    order = ["-task_category", "itlt_l2", "itlt_l3", "full_name", "source_file", "row_no"]
-    numbered = number_rows(rows, order, by=["recipient"], name="position")
+    order = ["-task_category", "itlt_l2", "itlt_l3", "full_name", "source_file"]  # ties: one person, four weeks
+    numbered = number_rows(rows, order, by=["recipient"], ties=["row_no"])
     return numbered.select("recipient", F.col("position").cast("int"), "source_file", "row_no", *SHEET_LAYOUT)
 
 
