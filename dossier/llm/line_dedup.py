@@ -3,9 +3,11 @@
 Equal lines are found by their hash. For the others, every line is keyed by the
 smallest hashes of its runs of three words. A changed word spoils three runs at
 most, so with one key more than its edits can spoil, a line shares a key with
-every line that near to it. Lines that share a key are compared in full by word
-edit distance: first each with the earliest of its key, which settles most
-members of a large group in one row each, then the rest with all earlier ones.
+every line that near to it. Lines that share a key are compared: first each with
+the earliest of its key, which settles most members of a large group in one row
+each, then the rest with all earlier ones. Most lines that share a run are not
+alike otherwise, so 64 bits about each line's words rule them out before any text
+is fetched; only the others are compared in full, by word edit distance.
 All of it is column expressions.
 """
 
@@ -44,13 +46,26 @@ def edits(words: Column) -> Column:
 
 
 def with_run_keys(lines: DataFrame) -> DataFrame:
-    """``lines`` with ``keys``: the smallest hashes of runs of words, one more than the edits can spoil, or null."""
+    """The ``lines`` that may differ in a word or more, with ``keys`` and ``parity``.
+
+    ``keys`` are the smallest hashes of runs of words, one more than the edits can spoil. ``parity`` has a bit for each
+    of 64 kinds of words, set if their number is odd.
+    """
     # The split words are a column of their own, as a lambda would split the line again for each run.
-    split = lines.withColumn("split", F.when(F.col("words") >= WORDS_PER_EDIT, F.split("line", " ")))
+    split = lines.filter(F.col("words") >= WORDS_PER_EDIT).withColumn("split", F.split("line", " "))
     runs = F.transform(F.sequence(F.lit(0), F.size("split") - RUN),
                        lambda i: F.xxhash64(*[F.get("split", i + n) for n in range(RUN)]))
-    keys = F.slice(F.sort_array(F.array_distinct(runs)), F.lit(1), edits(F.col("words")) * RUN + 1)
-    return split.withColumn("keys", F.when(F.col("split").isNotNull(), keys)).drop("split")
+    keys = F.array_distinct(F.slice(F.sort_array(runs), F.lit(1), edits(F.col("words")) * RUN + 1))
+    parity = F.aggregate("split", F.lit(0).cast("bigint"), lambda bits, word: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(word).bitwiseAND(F.lit(63)))))
+    return split.withColumn("keys", keys).withColumn("parity", parity).drop("split", "line")
+
+
+def may_be_near(words: Column, parity: Column, other_words: Column, other_parity: Column) -> Column:
+    """False only for lines further apart than allowed: an edit adds or removes one word or one of each."""
+    allowed = edits(F.least(words, other_words))
+    return ((F.abs(words - other_words) <= allowed)
+            & (F.bit_count(parity.bitwiseXOR(other_parity)) <= 2 * allowed))
 
 
 def lettered(line: str) -> Column:
@@ -59,27 +74,16 @@ def lettered(line: str) -> Column:
     return F.decode(F.unhex(F.concat(F.lit("000"), F.array_join(codes, "000"))), "UTF-32")
 
 
-def near_pairs(pairs: DataFrame, letters: DataFrame) -> DataFrame:
+def near_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """``at`` of those ``pairs(at, other)`` whose lines are within the allowed edits of each other."""
-    other = letters.select(F.col("at").alias("other"), F.col("letters").alias("other_letters"))
-    allowed = edits(F.least(F.char_length("letters"), F.char_length("other_letters")))
-    return (pairs.distinct().join(letters, "at").join(other, "other")
-            .filter(F.call_function("levenshtein", "letters", "other_letters", allowed) >= 0).select("at").distinct())
-
-
-def similar_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``at`` of those ``distinct(at, words, keys)`` lines that an earlier one of them nearly equals."""
     spark = docs.sparkSession
-    group = Window.partitionBy("key").orderBy("at")
-    path = scratch_path(spark, "shared-runs")
-    (distinct.select("at", "words", F.explode("keys").alias("key"))
-     .select("key", "at", "words", F.lag("at").over(group).alias("before"), F.lead("at").over(group).alias("after"),
-             F.first("at").over(group).alias("first"))
-     .filter("before is not null or after is not null").select("key", "at", "words", "first").write.parquet(path))
-    shared = spark.read.parquet(path)
-
-    wanted = shared.select("at").distinct().groupBy("at.doc_id").agg(F.collect_set("at.line_no").alias("wanted"))
-    path = scratch_path(spark, "similar-lines")
+    path = scratch_path(spark, "line-pairs")
+    pairs.distinct().write.parquet(path)
+    pairs = spark.read.parquet(path)
+
+    wanted = (pairs.select("at").union(pairs.select("other")).groupBy("at.doc_id")
+              .agg(F.collect_set("at.line_no").alias("wanted")))
+    path = scratch_path(spark, "paired-lines")
     (docs.select("doc_id", "text").join(wanted, "doc_id")
      .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"), "wanted")
      .filter(F.array_contains("wanted", F.col("line_no")))
@@ -87,29 +91,53 @@ def similar_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
      .select("at", lettered("line").alias("letters")).dropDuplicates(["at"]).write.parquet(path))
     letters = spark.read.parquet(path)
 
-    path = scratch_path(spark, "near-first-lines")
-    near_pairs(shared.filter("first < at").select("at", F.col("first").alias("other")), letters).write.parquet(path)
-    settled = spark.read.parquet(path)
-    rest = shared.filter("first < at").join(settled, "at", "left_anti")
-    earlier = shared.filter("first < at").select("key", F.col("at").alias("other"), F.col("words").alias("other_words"))
-    close = F.abs(F.col("words") - F.col("other_words")) <= edits(F.least("words", "other_words"))
-    pairs = rest.join(earlier, "key").filter((F.col("other") < F.col("at")) & close).select("at", "other")
-    return settled.union(near_pairs(pairs, letters))
+    other = letters.select(F.col("at").alias("other"), F.col("letters").alias("other_letters"))
+    allowed = edits(F.least(F.char_length("letters"), F.char_length("other_letters")))
+    path = scratch_path(spark, "near-lines")
+    (pairs.join(letters, "at").join(other, "other")
+     .filter(F.call_function("levenshtein", "letters", "other_letters", allowed) >= 0)
+     .select("at").distinct().write.parquet(path))
+    return spark.read.parquet(path)
+
+
+def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``at`` of those ``lines(at, words, keys, parity)`` that an earlier one of them nearly equals."""
+    spark = docs.sparkSession
+    group = Window.partitionBy("key").orderBy("at")
+    path = scratch_path(spark, "shared-runs")
+    # A plain explode would also filter by the size of the keys, and make them again for that.
+    (lines.select("at", "words", "parity", F.explode_outer("keys").alias("key"))
+     .select("key", "at", "words", "parity",
+             F.first(F.struct("at", "words", "parity")).over(group).alias("first"))
+     .filter("first.at < at")
+     .select("key", "at", "words", "parity", F.when(may_be_near(
+         F.col("words"), F.col("parity"), F.col("first.words"), F.col("first.parity")), F.col("first.at")).alias("first"))
+     .write.parquet(path))
+    later = spark.read.parquet(path)
+
+    settled = near_pairs(docs, later.filter("first is not null").select("at", F.col("first").alias("other")))
+    rest = later.join(settled, "at", "left_anti")
+    earlier = later.select("key", F.col("at").alias("other"), F.col("words").alias("other_words"),
+                           F.col("parity").alias("other_parity"))
+    near = may_be_near(F.col("words"), F.col("parity"), F.col("other_words"), F.col("other_parity"))
+    return settled.union(near_pairs(docs, rest.join(earlier, "key").filter((F.col("other") < F.col("at")) & near)
+                                    .select("at", "other")))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, lines)``: the numbers, from 0, of each document's lines that repeat an earlier line."""
     spark = docs.sparkSession
-    path = scratch_path(spark, "distinct-lines")
-    (with_run_keys(lines_of(docs)).groupBy("hash")
-     .agg(F.min("at").alias("at"), F.count("*").alias("n"), F.first("words").alias("words"),
-          F.first("keys").alias("keys")).write.parquet(path))
-    distinct = spark.read.parquet(path)
-    near = similar_lines(docs, distinct).withColumn("near", F.lit(True))
-    repeated = (distinct.select("hash", F.col("at").alias("first"), "n")
-                .join(near.withColumnRenamed("at", "first"), "first", "left").filter("n > 1 or near"))
-    return (lines_of(docs).select("hash", "at").join(repeated, "hash").filter("near or at <> first")
-            .groupBy("at.doc_id").agg(F.collect_set("at.line_no").alias("lines")))
+    path = scratch_path(spark, "copied-lines")
+    (lines_of(docs).groupBy("hash").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+     .filter("n > 1").select("hash", "first").write.parquet(path))
+    copied = spark.read.parquet(path)
+    copies = lines_of(docs).select("hash", "at").join(copied, "hash").filter("at <> first").select("at")
+    # Of equal lines only the first is compared with others.
+    single = with_run_keys(lines_of(docs)).join(copied, "hash", "left").filter("first is null or at = first")
+    path = scratch_path(spark, "repeated-lines")
+    (copies.union(similar_lines(docs, single)).groupBy("at.doc_id").agg(F.collect_set("at.line_no").alias("lines"))
+     .write.parquet(path))
+    return spark.read.parquet(path)
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:

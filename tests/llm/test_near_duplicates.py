@@ -7,6 +7,7 @@ import pytest
 
 from dossier.operators.components import connected_components
 from dossier.llm.embedding_dedup import near_duplicate_vectors
+from dossier.llm import line_dedup
 from dossier.llm.line_dedup import remove_repeated_lines
 from dossier.llm.minhash_dedup import near_duplicates
 
@@ -109,6 +110,23 @@ def test_lines_with_a_tenth_of_their_words_changed_match_all_pairs(spark):
     assert {r.doc_id for r in remove_repeated_lines(docs).filter("removed_lines > 0").collect()} == want
 
 
+def test_texts_of_lines_that_only_share_a_phrase_are_not_fetched(spark, monkeypatch):
+    rng = random.Random(4)
+    lines = [" ".join(["under", "the", "terms"] + [f"w{rng.randrange(10**6)}" for _ in range(9)]) for _ in range(60)]
+    lines.append(lines[7].replace("terms", "rules"))
+    compared = []
+    near_pairs = line_dedup.near_pairs
+
+    def counted(*args):
+        compared.append(next(a for a in args if "other" in a.columns).distinct().count())
+        return near_pairs(*args)
+
+    monkeypatch.setattr(line_dedup, "near_pairs", counted)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert [r.doc_id for r in remove_repeated_lines(docs).filter("removed_lines > 0").collect()] == [60]
+    assert sum(compared) <= 3
+
+
 def test_near_duplicate_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(30, 16))
