@@ -45,6 +45,13 @@ def test_trailer_drop_with_a_hot_file(spark):
     assert sorted((r["source_file"], r["row_no"]) for r in kept.collect()) == want
 
 
+def test_trailer_drop_leaves_rows_where_they_are_read(spark):
+    rows = spark.createDataFrame([("a", i, f"text {i}") for i in range(9)], "source_file string, row_no long, note string")
+    kept = drop_trailer(rows, 3)
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.row_no for r in kept.collect()) == list(range(6))
+
+
 def test_trailers_of_rows_filtered_before(spark):
     """The last rows belong to the whole file, also where they hold another year than the kept rows."""
     whole = spark.createDataFrame([("a", n, "2024" if n in (1, 2, 5) else "2025") for n in range(1, 7)],
