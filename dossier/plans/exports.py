@@ -96,11 +96,15 @@ def pivot_conflicts(export: DataFrame, label: str, position=RECON_POSITION) -> D
     the whole export moves 8 bytes per row instead of every key column. Only
     rows whose hash repeats are counted again on their real key (hash
     collisions can only add suspects, which the exact count removes), and
-    that exact step runs on the suspects alone.
+    that exact step runs on the suspects alone. Their hashes are stored first:
+    only then is it known that they are few, so that they can be sent to the
+    rows instead of shuffling every row to them.
     """
     keys = [c for c in export.columns if c not in position and c != "measure_values"]
     hashed = export.withColumn("_h", F.xxhash64(*keys))
-    suspects = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
+    path = scratch_path(export.sparkSession, "repeated-keys")
+    hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_h").write.parquet(path)
+    suspects = export.sparkSession.read.parquet(path)
     candidates = hashed.join(suspects, "_h", "left_semi")
     counted = candidates.groupBy("_h", *keys).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
     hits = join_null_safe(candidates, counted, ["_h", *keys], "inner")

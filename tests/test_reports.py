@@ -132,3 +132,12 @@ def test_column_widths(spark, sf001, odd_dir, compare):
     for d in (sf001, odd_dir):
         compare(X.export_column_widths_job(spark, d), d, X.EXPORT_COLUMN_WIDTHS_SQL)
         compare(X.ledger_column_widths_job(spark, d), d, X.LEDGER_COLUMN_WIDTHS_SQL)
+
+
+def test_pivot_conflicts_are_found_without_shuffling_every_row(spark):
+    rows = [("f", i, f"key {i % 19}", "Rejects", "1") for i in range(20)]
+    found = X.pivot_conflicts(spark.createDataFrame(
+        rows, "source_file string, row_no long, account string, measure_names string, measure_values string"), "recon")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "SortMergeJoin" in line and "LeftSemi" in line]
+    assert {(r.row_no, r.copies) for r in found.collect()} == {(0, 2), (19, 2)}
