@@ -103,15 +103,17 @@ def near_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``at`` of those ``lines(at, words, keys, parity)`` that an earlier one of them nearly equals."""
     spark = docs.sparkSession
-    group = Window.partitionBy("key").orderBy("at")
+    # Each line is shuffled once for every key, so its columns stay flat until then: a struct takes more room.
+    group = Window.partitionBy("key").orderBy("doc_id", "line_no")
+    columns = ["doc_id", "line_no", "words", "parity"]
     path = scratch_path(spark, "shared-runs")
     # A plain explode would also filter by the size of the keys, and make them again for that.
-    (lines.select("at", "words", "parity", F.explode_outer("keys").alias("key"))
-     .select("key", "at", "words", "parity",
-             F.first(F.struct("at", "words", "parity")).over(group).alias("first"))
-     .filter("first.at < at")
-     .select("key", "at", "words", "parity", F.when(may_be_near(
-         F.col("words"), F.col("parity"), F.col("first.words"), F.col("first.parity")), F.col("first.at")).alias("first"))
+    (lines.select("at.doc_id", "at.line_no", "words", "parity", F.explode_outer("keys").alias("key"))
+     .select("key", *columns, *[F.first(c).over(group).alias(f"first_{c}") for c in columns])
+     .filter("struct(first_doc_id, first_line_no) < struct(doc_id, line_no)")
+     .select("key", F.struct("doc_id", "line_no").alias("at"), "words", "parity", F.when(
+         may_be_near(F.col("words"), F.col("parity"), F.col("first_words"), F.col("first_parity")),
+         F.struct(F.col("first_doc_id").alias("doc_id"), F.col("first_line_no").alias("line_no"))).alias("first"))
      .write.parquet(path))
     later = spark.read.parquet(path)
 
