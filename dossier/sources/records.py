@@ -86,8 +86,9 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def record_texts(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """``(path, record_no, value)``: every record of the files as one text, numbered from 1 in each file.
 
-    Whole lines stay in the task that reads them; only records with line breaks
-    are put together from their lines.
+    Whole lines stay in the task that reads them, as the few numbers about each
+    part are sent to all tasks; only records with line breaks are put together
+    from their lines.
     """
     lines = (spark.read.option("lineSep", _LINE_BREAK).option("encoding", encoding).text(path)
              .select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block")))
@@ -97,7 +98,7 @@ def record_texts(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Dat
     ended = F.when(F.col("inside") == 0, F.col("ends_out")).otherwise(F.col("ends_in"))
     starts = starts.select("path", "block", "inside", F.coalesce(F.sum(ended).over(earlier), F.lit(0)).alias("records_before"))
     marked = lines.mapInArrow(_mark, f"{_PART}, value string, at bigint, odd_before int, odd_after int, "
-                                     "ends_out bigint, ends_in bigint").join(starts, ["path", "block"])
+                                     "ends_out bigint, ends_in bigint").join(F.broadcast(starts), ["path", "block"])
     whole = (F.col("odd_before") == F.col("inside")) & (F.col("odd_after") == F.col("inside"))
     record_no = F.col("records_before") + ended + 1
     pieces = (marked.filter(~whole).groupBy("path", record_no.alias("record_no"))

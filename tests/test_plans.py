@@ -13,6 +13,8 @@ from dossier.plans import ledger as L
 from dossier.plans import reconciliation as R
 from dossier.plans import timecards as T
 from dossier.plans import treasury as TR
+from dossier.sinks.csv import ordered_lines
+from dossier.sources.records import record_texts
 from tests.conftest import rows_of
 
 
@@ -86,3 +88,15 @@ def test_csv_lines_have_no_window_over_a_files_rows(spark, sf001):
                 spec = line.split("windowspecdefinition(", 1)[1]
                 if spec.startswith("file_name"):
                     assert spec.split(",", 2)[1].strip().startswith("_slice"), line
+
+
+def test_csv_lines_are_made_before_files_are_gathered(spark):
+    lines = spark.createDataFrame([("a.csv", 1, ["x", None])], "csv_file string, line_no int, cells array<string>")
+    text = plan_text(ordered_lines(lines, "csv_file", "line_no"))
+    assert text.rindex("Exchange") < text.index("array_join")  # plans begin with their last step
+
+
+def test_text_of_files_is_not_shuffled_to_number_its_records(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    text = plan_text(record_texts(spark, str(tmp_path)))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
