@@ -24,6 +24,7 @@ from dossier.llm.tokens import encoder
 CAPACITY = 4096
 QUADRATIC = 8192         # tokens at which the quadratic part of the cost equals the linear one
 PACK_TOKENS = 2_000_000  # tokens packed together
+SLICE_BYTES = 2_000_000  # text encoded at once, beside the tokens that wait to be packed
 SCHEMA = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, "
           "offset bigint")
 
@@ -79,7 +80,7 @@ def pack_texts(tokenizer: str, end_id: int, capacity: int):
             if first is None:
                 first = batch["part"][0].as_py() << 40
             names, row = batch["doc_id"].to_pylist(), 0
-            for found, offsets in encoder(tokenizer).encode(batch["text"]):
+            for found, offsets in encoder(tokenizer).encode(batch["text"], SLICE_BYTES):
                 for a, b in zip(offsets[:-1], offsets[1:], strict=True):
                     docs.append(names[row])
                     ids.append(np.append(found[a:b], np.uint32(end_id)).astype("<u4"))

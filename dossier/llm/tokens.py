@@ -110,10 +110,10 @@ class TextEncoder:
             out[at] = number
         return out
 
-    def encode(self, column: pa.Array):
+    def encode(self, column: pa.Array, slice_bytes: int = SLICE_BYTES):
         """Per slice of texts, ``(ids of all, offsets)``: text ``i`` of the slice has ids ``offsets[i]`` to ``offsets[i + 1]``.
 
-        Nulls count as empty texts.
+        Nulls count as empty texts. Smaller slices take less memory and a little more time.
         """
         if not self.by_word:
             for batch in range(0, len(column), 256):
@@ -122,7 +122,7 @@ class TextEncoder:
                 yield (np.array([i for ids in found for i in ids], np.uint32),
                        np.append(0, np.cumsum([len(ids) for ids in found])).astype(np.int64))
             return
-        for _, _, data, offsets in text_chunks(column, SLICE_BYTES):
+        for _, _, data, offsets in text_chunks(column, slice_bytes):
             # Where special tokens are spelled out, the words must stay as they are.
             plain = not self.special.search(data)
             if plain:

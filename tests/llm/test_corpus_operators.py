@@ -81,6 +81,14 @@ def test_letters_with_accents_encode_as_the_tokenizer_does():
     assert found == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_smaller_slices_give_the_same_ids():
+    texts = pa.array(["one two", None, "Three, four!", ""] * 50)
+    coder = TextEncoder(default_tokenizer())
+    (whole,), small = list(coder.encode(texts)), list(coder.encode(texts, 100))
+    assert len(small) > 1
+    assert np.concatenate([ids for ids, _ in small]).tolist() == whole[0].tolist()
+
+
 def test_packing_keeps_every_id_once(docs):
     rows = pack_documents(docs, default_tokenizer()).collect()
     whole = [t for i, t in TEXTS if i == 7][0]
