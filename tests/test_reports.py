@@ -115,6 +115,18 @@ def test_pivot_round_trip_and_conflict(spark):
         pivot_measures(dup, measures).collect()
 
 
+def test_pivot_types_values_and_still_finds_conflicts(spark):
+    rows = [("k", "A", "10"), ("k", "B", "9"), ("l", "A", None), (None, "C", "text")]
+    long = spark.createDataFrame(rows, "k string, measure_names string, measure_values string")
+
+    def typed(df):
+        return pivot_measures(df, {"A": "a", "B": "b"}, convert=lambda value, name: value.cast("int")).collect()
+
+    assert {tuple(r) for r in typed(long)} == {("k", 10, 9), ("l", None, None), (None, None, None)}
+    with pytest.raises(Exception, match="repeats measure 'A'"):
+        typed(long.unionByName(long.filter("k = 'l'")))
+
+
 def test_conflicts_and_widths(spark):
     # Made-up export rows for the test.
     df = spark.createDataFrame([
