@@ -102,7 +102,7 @@ def test_text_of_files_is_not_shuffled_to_number_its_records(spark, tmp_path):
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
-@pytest.mark.parametrize("job", [L.ledger_detail_backfill_job])
+@pytest.mark.parametrize("job", [L.ledger_detail_backfill_job, L.ledger_detail_report_job])
 def test_typed_ledger_amounts_are_gathered_without_sorting_whole_rows(spark, sf001, job):
     text = plan_text(job(spark, sf001))
     assert "SortAggregate" not in text and "HashAggregate(keys=[_groupingexpression" in text
