@@ -11,6 +11,7 @@ from dossier.functions.common import as_date
 from dossier.functions.dates import age_days
 from dossier.functions.text import concat_text, full_name
 from dossier.operators.html import html_table
+from dossier.operators.position import number_rows
 from dossier.tables import read_table
 
 # The privileged groups under review (exact text; case and spaces matter).
@@ -102,26 +103,39 @@ def unreviewed_memberships(members: DataFrame, employees: DataFrame, roster: Dat
     return rows.select("group_name", "employee_num", "days", reason.alias("reason")).filter("reason IS NOT NULL")
 
 
-def review_digests(review: DataFrame) -> DataFrame:
+def review_digests(review: DataFrame, by: tuple[str, ...] = ("group_name",)) -> DataFrame:
     """One digest per group with flagged members, addressed to its administrators.
 
     A group without administrators keeps its row, marked undeliverable, and
-    the other groups still get theirs.
+    the other groups still get theirs. ``by`` may cut groups further.
     """
     table = html_table(
-        review, ["group_name"],
+        review, list(by),
         [("Member", F.col("member")), ("Manager", F.col("manager")), ("Days", F.col("days")),
          ("Action", F.col("action"))],
         order=[-F.col("days"), F.col("member")], name="body_html")
-    stats = review.groupBy("group_name").agg(
+    stats = review.groupBy(*by).agg(
         F.max("group_admin").alias("recipients"), F.count(F.lit(1)).alias("members"),
         F.max("days").alias("max_days"))
-    return (stats.join(table, "group_name")
-            .select("group_name", "recipients", F.col("recipients").isNotNull().alias("deliverable"),
+    return (stats.join(table, list(by))
+            .select(*by, "recipients", F.col("recipients").isNotNull().alias("deliverable"),
                     "members", F.col("max_days").cast("int").alias("max_days"),
                     F.concat(F.lit(DIGEST_SUBJECT), F.col("group_name")).alias("subject"), "body_html"))
 
 
+def digest_messages(review: DataFrame, page_size: int = 5000) -> DataFrame:
+    """The digests with at most ``page_size`` members a message, so that no message grows with its group.
+
+    Members are listed through all messages of a group in the digest's order;
+    later messages say in their subject which part they are.
+    """
+    numbered = number_rows(review, ["-days", "member"], by=["group_name"])
+    part = (F.floor((F.col("position") - 1) / page_size) + 1).cast("int")
+    digests = review_digests(numbered.withColumn("part_no", part), ("group_name", "part_no"))
+    return digests.withColumn("subject", F.when(F.col("part_no") == 1, F.col("subject")).otherwise(
+        F.concat("subject", F.lit(" - part "), "part_no")))
+
+
 def daily_counts(members: DataFrame, employees: DataFrame, start, end, groups=WATCHED_GROUPS) -> DataFrame:
     """Flagged memberships per day, group and tier (1, 2, 3, or 4 for older) over ``[start, end]``.
 

@@ -1,6 +1,7 @@
 """Access review against reference SQL, plus hand-built edge cases."""
 
 import datetime as dt
+import re
 
 from dossier.plans import access as A
 
@@ -78,3 +79,19 @@ def test_digest_html_escapes_and_orders(spark):
     body = A.review_digests(review).collect()[0]["body_html"]
     assert body.index("Al") < body.index("Bea") < body.index("Zoe")
     assert "Zoe &lt;Z&gt;" in body and "M &amp; N" in body and "<td></td>" in body
+
+
+def test_long_digests_are_cut_into_messages(spark):
+    # Made-up review rows for the test.
+    rows = [("G", "a@example.com", f"member {i:02}", None, i // 3, "act") for i in range(25)] + [
+        ("H", None, "alone", "M", 1, "act")]
+    review = spark.createDataFrame(
+        rows, "group_name string, group_admin string, member string, manager string, days int, action string")
+    found = {(r.group_name, r.part_no): r for r in A.digest_messages(review, page_size=10).collect()}
+    assert {k: (r.members, r.deliverable) for k, r in found.items()} == {
+        ("G", 1): (10, True), ("G", 2): (10, True), ("G", 3): (5, True), ("H", 1): (1, False)}
+    assert found["G", 3].subject == found["G", 1].subject + " - part 3"
+    whole = {r.group_name: r for r in A.review_digests(review).collect()}
+    shown = [re.findall("member [0-9]+", found["G", i].body_html) for i in (1, 2, 3)]
+    assert sum(shown, []) == re.findall("member [0-9]+", whole["G"].body_html)
+    assert found["H", 1].body_html == whole["H"].body_html and found["G", 1].subject == whole["G"].subject
