@@ -3,7 +3,9 @@
 Equal lines are found by their hash. For the others, every line is keyed by the
 smallest hashes of its runs of three words. A changed word spoils three runs at
 most, so with one key more than its edits can spoil, a line shares a key with
-every line that near to it. Lines that share a key are compared: first each with
+every line that near to it. Runs that many lines hold, such as those of a quoted
+passage, are used last, so that lines with nothing else in common rarely share a
+key. Lines that share a key are compared: first each with
 the earliest of its key, which settles most members of a large group in one row
 each, then the rest with all earlier ones. Most lines that share a run are not
 alike otherwise, so 64 bits about each line's words rule them out before any text
@@ -22,6 +24,9 @@ from dossier.session import scratch_path
 
 WORDS_PER_EDIT = 10  # two lines may differ in one word for every so many words of the shorter one
 RUN = 3              # neighbouring words hashed together
+SAMPLE = 10_000      # about so many documents are searched for common runs, which changes the speed but no result
+COMMON = 4           # a run found more often there is common
+SLOTS = 1 << 22      # bits that tell common runs from others
 LETTERS = 0xF0000    # code points from U+10000 on, which stand for words
 
 
@@ -45,17 +50,44 @@ def edits(words: Column) -> Column:
     return F.floor(words / WORDS_PER_EDIT).cast("int")
 
 
-def with_run_keys(lines: DataFrame) -> DataFrame:
+def hashed_runs(words: Column) -> Column:
+    """The hash of every run of neighbouring words."""
+    return F.transform(F.sequence(F.lit(0), F.size(words) - RUN),
+                       lambda i: F.xxhash64(*[F.get(words, i + n) for n in range(RUN)]))
+
+
+def slot(run: str | Column) -> Column:
+    """Which number of :func:`common_runs` holds the bit of a run."""
+    return F.shiftrightunsigned(run, 6).bitwiseAND(F.lit(SLOTS // 64 - 1)).cast("int")
+
+
+def common_runs(docs: DataFrame) -> Column:
+    """An array of ``SLOTS`` bits, 64 to a number: those of runs that a sample of ``docs`` repeats often are set."""
+    sample = docs.sample(min(1.0, SAMPLE / max(docs.count(), 1)), seed=1)
+    runs = (lines_of(sample).filter(F.col("words") >= WORDS_PER_EDIT).dropDuplicates(["hash"])
+            .withColumn("split", F.split("line", " ")).select(F.explode(hashed_runs(F.col("split"))).alias("run")))
+    slots = (runs.groupBy("run").count().filter(F.col("count") > COMMON)
+             .groupBy(slot("run").alias("slot")).agg(F.bit_or(F.expr("shiftleft(1L, int(run & 63))")).alias("bits")))
+    numbers = [0] * (SLOTS // 64)
+    for row in slots.collect():
+        numbers[row.slot] = row.bits
+    return F.from_json(F.lit(str(numbers)), "array<bigint>")
+
+
+def with_run_keys(lines: DataFrame, common: Column) -> DataFrame:
     """The ``lines`` that may differ in a word or more, with ``keys`` and ``parity``.
 
-    ``keys`` are the smallest hashes of runs of words, one more than the edits can spoil. ``parity`` has a bit for each
-    of 64 kinds of words, set if their number is odd.
+    ``keys`` are the smallest hashes of runs of words, one more than the edits can spoil; ``common`` runs count as larger
+    than all others. ``parity`` has a bit for each of 64 kinds of words, set if their number is odd.
     """
     # The split words are a column of their own, as a lambda would split the line again for each run.
     split = lines.filter(F.col("words") >= WORDS_PER_EDIT).withColumn("split", F.split("line", " "))
-    runs = F.transform(F.sequence(F.lit(0), F.size("split") - RUN),
-                       lambda i: F.xxhash64(*[F.get("split", i + n) for n in range(RUN)]))
-    keys = F.array_distinct(F.slice(F.sort_array(runs), F.lit(1), edits(F.col("words")) * RUN + 1))
+    # The highest bit makes a number negative, and so smaller than those of common runs.
+    high = F.lit(-1 << 63)
+    ranked = F.transform(hashed_runs(F.col("split")), lambda run: F.when(
+        F.getbit(F.get(common, slot(run)), run.bitwiseAND(F.lit(63)).cast("int")) == 0, run.bitwiseOR(high))
+        .otherwise(run.bitwiseAND(F.bitwise_not(high))))
+    keys = F.array_distinct(F.slice(F.sort_array(ranked), F.lit(1), edits(F.col("words")) * RUN + 1))
     parity = F.aggregate("split", F.lit(0).cast("bigint"), lambda bits, word: bits.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(word).bitwiseAND(F.lit(63)))))
     return split.withColumn("keys", keys).withColumn("parity", parity).drop("split", "line")
@@ -135,7 +167,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     copied = spark.read.parquet(path)
     copies = lines_of(docs).select("hash", "at").join(copied, "hash").filter("at <> first").select("at")
     # Of equal lines only the first is compared with others.
-    single = with_run_keys(lines_of(docs)).join(copied, "hash", "left").filter("first is null or at = first")
+    keyed = with_run_keys(lines_of(docs), common_runs(docs))
+    single = keyed.join(copied, "hash", "left").filter("first is null or at = first")
     path = scratch_path(spark, "repeated-lines")
     (copies.union(similar_lines(docs, single)).groupBy("at.doc_id").agg(F.collect_set("at.line_no").alias("lines"))
      .write.parquet(path))

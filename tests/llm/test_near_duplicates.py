@@ -127,6 +127,26 @@ def test_texts_of_lines_that_only_share_a_phrase_are_not_fetched(spark, monkeypa
     assert sum(compared) <= 3
 
 
+def test_lines_that_quote_one_passage_share_no_key(spark, monkeypatch):
+    rng = random.Random(6)
+    passage = [f"quoted{i}" for i in range(15)]
+    lines = [" ".join([f"w{rng.randrange(10**6)}" for _ in range(20)] + passage + [f"w{rng.randrange(10**6)}" for _ in range(5)])
+             for _ in range(50)]
+    lines.append(lines[7].replace("quoted3 ", "changed "))
+    groups = []
+    similar_lines = line_dedup.similar_lines
+
+    def watched(docs, keyed):
+        held = keyed.selectExpr("at.doc_id", "explode(keys) key").groupBy("key").agg({"doc_id": "collect_set"})
+        groups.extend(sorted(r[1]) for r in held.collect() if len(r[1]) > 1)
+        return similar_lines(docs, keyed)
+
+    monkeypatch.setattr(line_dedup, "similar_lines", watched)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert [r.doc_id for r in remove_repeated_lines(docs).filter("removed_lines > 0").collect()] == [50]
+    assert groups and all(g == [7, 50] for g in groups)
+
+
 def test_near_duplicate_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(30, 16))
